@@ -74,8 +74,8 @@ def sales_table(lines: DataFrame) -> DataFrame:
     price = java_double(token(tokens, 3))
     return parsed.select(
         _fail_unless(date.isNotNull(), date, "unreadable sale date").alias("sale_date"),
-        _fail_unless(size >= 2, token(tokens, 1), "sales line without a city").alias("city"),
-        _fail_unless(size >= 3, token(tokens, 2), "sales line without a product").alias("product"),
+        _fail_unless(size >= 2, token(tokens, 1), "unreadable sales line, no city").alias("city"),
+        _fail_unless(size >= 3, token(tokens, 2), "unreadable sales line, no product").alias("product"),
         _fail_unless(has_sale_fields(tokens) & price.isNotNull(), price, "unreadable price").alias("price"),
     )
 

@@ -119,6 +119,11 @@ def sales_by_city_for_year_records(spark: SparkSession, tables_dir: str, year: i
     return records.sales_by_city_for_year_records(sale_record_rows(spark, tables_dir), year)
 
 
+def sales_by_city_and_year_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(city, sale_year) totals over the typed point-of-sale export, all years at once."""
+    return records.sales_by_city_and_year_records(sale_record_rows(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- log reports
 
 
