@@ -8,7 +8,7 @@ whether a null means "skip the line" or "fail the job".
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text between a request's client address and the rest of its log line.
@@ -169,3 +169,15 @@ def status_token(line: Column | str, status_index: int = STATUS_TOKEN) -> Column
 def log_status(line: Column | str, status_index: int = STATUS_TOKEN) -> Column:
     """The status of a log line as an int; null when missing or unreadable."""
     return strict_int(status_token(line, status_index))
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """Materialises the columns of `df` per row before any later filter runs.
+
+    Catalyst pushes a filter below the projection that computes the columns it
+    tests, substituting their expressions, so filtering on a parsed field
+    would parse each line once for the filter and again for the output. A
+    one-element generator is a step filters are not pushed through: the fields
+    are computed once, then filtered. Select only the columns needed first.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))

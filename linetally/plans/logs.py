@@ -26,6 +26,7 @@ from linetally.functions.parsing import (
     STATUS_TOKEN,
     SUCCESS_STATUS,
     TOTAL_LABEL,
+    computed_once,
     has_address,
     log_address,
     log_status,
@@ -79,7 +80,8 @@ def access_log_quarantine(lines: DataFrame, status_index: int = STATUS_TOKEN) ->
     reason = F.when(~has_address("line"), F.lit("no_address")).when(
         log_status("line", status_index).isNull(), F.lit("bad_status")
     )
-    return lines.select("path", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    reasons = computed_once(lines.select("path", "line_no", "line", reason.alias("reason")))
+    return reasons.where(F.col("reason").isNotNull())
 
 
 def _report_rows(totals: DataFrame, ip: str) -> DataFrame:
@@ -162,10 +164,14 @@ def requests_by_ip(lines: DataFrame, status_index: int = STATUS_TOKEN) -> DataFr
 
 
 def successes_by_ip(lines: DataFrame, status_index: int = STATUS_TOKEN) -> DataFrame:
-    """(ip, successes) for every address with at least one status-200 line, ascending by ip."""
-    log = access_log_table(lines, status_index, strict=False)
-    hits = successful_requests(log.where(F.col("ip").isNotNull()))
-    return order_report(hits.groupBy("ip").agg(F.count(F.lit(1)).alias("successes")))
+    """(ip, successes) for every address with at least one status-200 line, ascending by ip.
+
+    The status test sits inside the aggregate instead of a filter, so it runs
+    where the aggregation runs rather than being pushed into the scan.
+    """
+    log = access_log_table(lines, status_index, strict=False).where(F.col("ip").isNotNull())
+    counts = log.groupBy("ip").agg(F.count_if(_is_success(F.col("status"))).alias("successes"))
+    return order_report(counts.where(F.col("successes") > 0))
 
 
 def requests_from_ip(lines: DataFrame, ip: str, status_index: int = STATUS_TOKEN) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions.parsing import (
     DEFAULT_YEAR,
+    computed_once,
     has_sale_fields,
     in_year,
     java_double,
@@ -157,7 +158,7 @@ def load_sales_table(lines: DataFrame) -> DataFrame:
 
 def typed_sales(loaded: DataFrame) -> DataFrame:
     """The passing rows of `load_sales_table`, without the reason."""
-    return loaded.where(F.col("reason").isNull()).select(*SALES_COLUMNS)
+    return computed_once(loaded).where(F.col("reason").isNull()).select(*SALES_COLUMNS)
 
 
 def sales_quarantine(lines: DataFrame, year: int | None = None, dates_read: bool = True) -> DataFrame:
@@ -179,18 +180,19 @@ def sales_quarantine(lines: DataFrame, year: int | None = None, dates_read: bool
     else:
         in_scope = F.col("sale_date").isNull() | in_year("sale_date", check_year(year))
         reason = F.when(in_scope, _first_failure())
-    return fields.select("path", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    reasons = computed_once(fields.select("path", "line_no", "line", reason.alias("reason")))
+    return reasons.where(F.col("reason").isNotNull())
 
 
 def sales_by_city_validated(lines: DataFrame) -> DataFrame:
     """Total sales per city over the lines with four tokens and a readable price; never fails."""
-    fields = sales_fields(lines)
+    fields = computed_once(sales_fields(lines).select("city", "has_fields", "price"))
     return order_report(sum_by_city(city_prices(fields.where(_priced()))))
 
 
 def sales_by_city_for_year_validated(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Total sales per city over the readable lines dated in `year`; never fails."""
-    fields = sales_fields(lines)
+    fields = computed_once(sales_fields(lines).select("sale_date", "city", "has_fields", "price"))
     counted = fields.where(in_year("sale_date", check_year(year)) & _priced())
     return order_report(sum_by_city(city_prices(counted)))
 
@@ -200,7 +202,7 @@ def sales_by_city_and_year(lines: DataFrame) -> DataFrame:
 
     The rows of one year equal the validated year report for that year.
     """
-    fields = sales_fields(lines)
+    fields = computed_once(sales_fields(lines).select("sale_date", "city", "has_fields", "price"))
     counted = fields.where(F.col("sale_date").isNotNull() & _priced())
     return (
         counted.groupBy("city", F.year("sale_date").alias("sale_year"))
@@ -211,6 +213,6 @@ def sales_by_city_and_year(lines: DataFrame) -> DataFrame:
 
 def sales_of_year(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """The fully readable sales dated in `year`, one row per line, wherever the line was filed."""
-    fields = sales_fields(lines)
+    fields = computed_once(sales_fields(lines).select(*SALES_COLUMNS, "has_fields"))
     kept = fields.where(in_year("sale_date", check_year(year)) & _priced())
     return kept.select(*SALES_COLUMNS)

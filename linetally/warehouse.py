@@ -18,12 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.parsing import DEFAULT_YEAR
+from linetally.functions.parsing import DEFAULT_YEAR, computed_once
 from linetally.operators.logs import count_by_ip, requests_from, successful_requests, total_requests
 from linetally.operators.reports import order_report, stack_metrics, with_positions
 from linetally.operators.sales import city_prices, sales_in_year, sum_by_city
 from linetally.plans import logs, records, runs, sales
-from linetally.sources.lines import line_table, visible_lines
+from linetally.sources.lines import line_table, spread_narrow_input, visible_lines
 from linetally.sources.records import job_runs, sale_records
 
 # Address investigated by the log reports when none is given: the busiest client in these logs.
@@ -34,14 +34,22 @@ def table_location(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of the visible sales files."""
-    return visible_lines(line_table(spark, table_location(tables_dir, "sales_text")))
+def _lines(spark: SparkSession, tables_dir: str, name: str, spread: bool) -> DataFrame:
+    lines = visible_lines(line_table(spark, table_location(tables_dir, name)))
+    return spread_narrow_input(lines) if spread else lines
 
 
-def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of the visible access-log files."""
-    return visible_lines(line_table(spark, table_location(tables_dir, "access_text")))
+def sales_lines(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+    """Lines of the visible sales files, spread over all cores when the table has few splits.
+
+    Pass `spread=False` for queries that do not parse the lines.
+    """
+    return _lines(spark, tables_dir, "sales_text", spread)
+
+
+def access_lines(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+    """Lines of the visible access-log files, spread like `sales_lines`."""
+    return _lines(spark, tables_dir, "access_text", spread)
 
 
 def sale_record_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +65,7 @@ def job_run_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(path, line_no, line) of every visible sales file."""
-    return sales_lines(spark, tables_dir)
+    return sales_lines(spark, tables_dir, spread=False)
 
 
 def load_sales_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,8 +80,8 @@ def load_access_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def typed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(ip, status) of every access-log line that has an address."""
-    loaded = load_access_log_table(spark, tables_dir)
-    return loaded.where(F.col("ip").isNotNull()).select("ip", "status")
+    loaded = computed_once(load_access_log_table(spark, tables_dir).select("ip", "status"))
+    return loaded.where(F.col("ip").isNotNull())
 
 
 # ---------------------------------------------------------------- sales reports
@@ -195,7 +203,7 @@ def typed_successful_requests(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def total_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """('total-request', number of visible access-log lines)."""
-    return total_requests(access_lines(spark, tables_dir))
+    return total_requests(access_lines(spark, tables_dir, spread=False))
 
 
 def requests_per_address(spark: SparkSession, tables_dir: str) -> DataFrame:
