@@ -221,3 +221,41 @@ def stacked_request_report(spark: SparkSession, tables_dir: str, ip: str = DEFAU
     lines = access_lines(spark, tables_dir)
     hits = count_by_ip(successful_requests(requests_from(typed_requests(spark, tables_dir), ip)))
     return order_report(stack_metrics(total_requests(lines), hits))
+
+
+# ---------------------------------------------------------------- run outcomes and quarantined lines
+
+
+def sales_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every recorded sales report run with whether it succeeded and, if not, why."""
+    return runs.sales_run_outcomes(job_run_rows(spark, tables_dir), sales_lines(spark, tables_dir))
+
+
+def log_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every recorded log-analyser run with whether it succeeded and, if not, why."""
+    return runs.log_run_outcomes(job_run_rows(spark, tables_dir), access_lines(spark, tables_dir))
+
+
+def sales_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unreadable sales line with the first check it fails."""
+    return sales.sales_quarantine(sales_lines(spark, tables_dir))
+
+
+def sales_by_city_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales lines the validated city report skips (the date is not read)."""
+    return sales.sales_quarantine(sales_lines(spark, tables_dir), dates_read=False)
+
+
+def sales_by_city_for_year_quarantine(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The sales lines the validated year report skips: unreadable dates and bad lines of that year."""
+    return sales.sales_quarantine(sales_lines(spark, tables_dir), year=year)
+
+
+def access_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Access-log lines without an address or a readable status."""
+    return logs.access_log_quarantine(access_lines(spark, tables_dir))
+
+
+def request_quarantine(spark: SparkSession, tables_dir: str, ip: str = DEFAULT_ADDRESS) -> DataFrame:
+    """The lines of one address whose status cannot be read."""
+    return logs.request_quarantine(access_lines(spark, tables_dir), ip)

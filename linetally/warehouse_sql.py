@@ -273,3 +273,87 @@ SELECT row_number() OVER (ORDER BY city) AS line_no, city, total_sales FROM (
 """
 
 STACKED_REQUEST_REPORT_SQL = REQUEST_REPORT_VALIDATED_SQL
+
+# ---------------------------------------------------------------- run outcomes and quarantined lines
+
+SALES_RUN_OUTCOMES_SQL = SALES_FIELDS_SQL + rf"""
+, runs AS (
+  SELECT r.run_id, r.job, r.input_path, r.output_path, r.arg, {_RUN_FIRST_OUTPUT} AS output_taken,
+         CASE WHEN r.job = 'sales-by-city-year'
+              THEN TRY_CAST(regexp_extract(r.arg, '^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*$', 1) AS INTEGER)
+         END AS run_year
+  FROM job_runs r WHERE r.job IN ('sales-by-city', 'sales-by-city-year')
+), run_lines AS (
+  SELECT r.run_id, r.run_year, f.*
+  FROM runs r JOIN sales_fields f ON f.path = r.input_path OR starts_with(f.path, r.input_path || '/')
+), checked AS (
+  SELECT r.*, CASE
+      WHEN output_taken THEN 'output_exists'
+      WHEN job = 'sales-by-city-year' AND run_year IS NULL THEN 'bad_year'
+      WHEN job = 'sales-by-city' AND EXISTS (
+        SELECT 1 FROM run_lines l WHERE l.run_id = r.run_id AND NOT (l.has_fields AND l.price IS NOT NULL))
+        THEN 'unreadable_line'
+      WHEN job = 'sales-by-city-year' AND EXISTS (
+        SELECT 1 FROM run_lines l WHERE l.run_id = r.run_id AND l.sale_date IS NULL)
+        THEN 'unreadable_date'
+      WHEN job = 'sales-by-city-year' AND EXISTS (
+        SELECT 1 FROM run_lines l WHERE l.run_id = r.run_id AND year(l.sale_date) = l.run_year
+          AND NOT (l.has_fields AND l.price IS NOT NULL))
+        THEN 'unreadable_line'
+    END AS reason
+  FROM runs r
+)
+SELECT run_id, job, input_path, output_path, arg, reason IS NULL AS succeeded, reason FROM checked
+"""
+
+LOG_RUN_OUTCOMES_SQL = ACCESS_FIELDS_SQL + f"""
+, runs AS (
+  SELECT r.run_id, r.job, r.input_path, r.output_path, r.arg, {_RUN_FIRST_OUTPUT} AS output_taken
+  FROM job_runs r WHERE r.job = 'logs-analyser'
+), checked AS (
+  SELECT r.*, CASE
+      WHEN arg IS NULL THEN 'no_address'
+      WHEN arg = 'total-request' THEN 'reserved_address'
+      WHEN output_taken THEN 'output_exists'
+      WHEN EXISTS (
+        SELECT 1 FROM access_fields f
+        WHERE (f.path = r.input_path OR starts_with(f.path, r.input_path || '/'))
+          AND f.addr = r.arg AND f.status IS NULL)
+        THEN 'unreadable_status'
+    END AS reason
+  FROM runs r
+)
+SELECT run_id, job, input_path, output_path, arg, reason IS NULL AS succeeded, reason FROM checked
+"""
+
+SALES_LINE_QUARANTINE_SQL = SALES_FIELDS_SQL + """
+SELECT path, line_no, line, reason FROM (
+  SELECT *, CASE WHEN NOT has_fields THEN 'too_few_tokens'
+                 WHEN sale_date IS NULL THEN 'bad_date'
+                 WHEN price IS NULL THEN 'bad_price' END AS reason
+  FROM sales_fields
+) WHERE reason IS NOT NULL
+"""
+
+SALES_BY_CITY_QUARANTINE_SQL = SALES_FIELDS_SQL + """
+SELECT path, line_no, line, CASE WHEN NOT has_fields THEN 'too_few_tokens' ELSE 'bad_price' END AS reason
+FROM sales_fields WHERE NOT has_fields OR price IS NULL
+"""
+
+SALES_BY_CITY_FOR_YEAR_QUARANTINE_SQL = SALES_FIELDS_SQL + """
+SELECT path, line_no, line, reason FROM (
+  SELECT *, CASE WHEN NOT has_fields THEN 'too_few_tokens'
+                 WHEN sale_date IS NULL THEN 'bad_date'
+                 WHEN price IS NULL THEN 'bad_price' END AS reason
+  FROM sales_fields WHERE sale_date IS NULL OR year(sale_date) = 2022
+) WHERE reason IS NOT NULL
+"""
+
+ACCESS_LOG_QUARANTINE_SQL = ACCESS_FIELDS_SQL + """
+SELECT path, line_no, line, CASE WHEN NOT has_sep THEN 'no_address' ELSE 'bad_status' END AS reason
+FROM access_fields WHERE NOT has_sep OR status IS NULL
+"""
+
+REQUEST_QUARANTINE_SQL = ACCESS_FIELDS_SQL + """
+SELECT path, line_no, line, 'bad_status' AS reason FROM access_fields WHERE addr = '10.0.0.1' AND status IS NULL
+"""

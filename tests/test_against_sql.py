@@ -32,6 +32,13 @@ CASES = [
     (warehouse.requests_from_ip, warehouse_sql.REQUESTS_FROM_IP_SQL),
     (warehouse.sales_runs_report, warehouse_sql.SALES_RUNS_REPORT_SQL),
     (warehouse.logs_runs_report, warehouse_sql.LOGS_RUNS_REPORT_SQL),
+    (warehouse.sales_run_outcomes, warehouse_sql.SALES_RUN_OUTCOMES_SQL),
+    (warehouse.log_run_outcomes, warehouse_sql.LOG_RUN_OUTCOMES_SQL),
+    (warehouse.sales_line_quarantine, warehouse_sql.SALES_LINE_QUARANTINE_SQL),
+    (warehouse.sales_by_city_quarantine, warehouse_sql.SALES_BY_CITY_QUARANTINE_SQL),
+    (warehouse.sales_by_city_for_year_quarantine, warehouse_sql.SALES_BY_CITY_FOR_YEAR_QUARANTINE_SQL),
+    (warehouse.access_log_quarantine, warehouse_sql.ACCESS_LOG_QUARANTINE_SQL),
+    (warehouse.request_quarantine, warehouse_sql.REQUEST_QUARANTINE_SQL),
     (warehouse.city_prices_of_typed_sales, warehouse_sql.CITY_PRICES_OF_TYPED_SALES_SQL),
     (warehouse.sum_by_city_of_typed_sales, warehouse_sql.SUM_BY_CITY_OF_TYPED_SALES_SQL),
     (warehouse.sale_records_of_year, warehouse_sql.SALE_RECORDS_OF_YEAR_SQL),
