@@ -30,11 +30,15 @@ JOBS = (
     "sales-by-city-validated",
     "sales-by-city-year-validated",
     "logs-analyser-validated",
+    "sales-by-city-and-year",
     "load-sales",
     "load-access-log",
+    "replay-sales-runs",
+    "replay-log-runs",
 )
 NEEDS_ARG = {"sales-by-city-year", "logs-analyser", "sales-by-city-year-validated", "logs-analyser-validated"}
 NEEDS_QUARANTINE = {
+    "sales-by-city-and-year",
     "sales-by-city-validated",
     "sales-by-city-year-validated",
     "logs-analyser-validated",
@@ -51,7 +55,11 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("arg", nargs="?", help="year for the year reports, client address for the log reports")
     parser.add_argument("--quarantine", help="table for skipped lines (validated and load jobs)")
     parser.add_argument("--line-table", action="store_true", help="read <in> as a parquet line table")
+    parser.add_argument("--runs", help="parquet table of recorded runs (replay jobs)")
+    parser.add_argument("--outcomes", help="table for each replayed run's outcome (replay jobs)")
     args = parser.parse_args(argv)
+    if args.job.startswith("replay-") and not (args.runs and args.outcomes):
+        parser.error(f"{args.job} needs --runs and --outcomes; <out> is the folder for the run reports")
     if args.job in NEEDS_ARG and args.arg is None:
         parser.error(f"{args.job} needs a third argument")
     if args.job in NEEDS_QUARANTINE and not args.quarantine:
@@ -82,6 +90,12 @@ def run(args: argparse.Namespace) -> None:
         jobs.run_sales_by_city_for_year_validated(spark, source, out, quarantine, arg)
     elif job == "logs-analyser-validated":
         jobs.run_request_report_validated(spark, source, out, quarantine, arg)
+    elif job == "sales-by-city-and-year":
+        jobs.run_sales_by_city_and_year(spark, source, out, quarantine)
+    elif job == "replay-sales-runs":
+        jobs.run_sales_run_replay(spark, args.runs, source, args.outcomes, out)
+    elif job == "replay-log-runs":
+        jobs.run_log_run_replay(spark, args.runs, source, args.outcomes, out)
     elif job == "load-sales":
         jobs.run_load_sales_table(spark, source, out, quarantine)
     elif job == "load-access-log":

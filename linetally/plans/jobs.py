@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linetally.functions.parsing import DEFAULT_YEAR, STATUS_TOKEN
 from linetally.operators.logs import check_address
 from linetally.operators.sales import check_year
-from linetally.plans import logs, sales
+from linetally.plans import logs, runs, sales
 from linetally.sources.lines import line_table, read_lines, visible_lines
 from linetally.sources.report_files import write_report
 from linetally.sources.tables import write_table
@@ -97,3 +97,24 @@ def run_load_access_log_table(spark: SparkSession, source: JobInput, table: str,
     lines = source.lines(spark)
     write_table(logs.load_access_log_table(lines), table)
     write_table(logs.access_log_quarantine(lines), quarantine)
+
+
+def run_sales_by_city_and_year(spark: SparkSession, source: JobInput, output: str, quarantine: str) -> None:
+    """city<TAB>year<TAB>total lines for every city and year; unreadable lines are quarantined."""
+    lines = source.lines(spark)
+    write_table(sales.sales_quarantine(lines), quarantine)
+    write_report(sales.sales_by_city_and_year(lines), output, key=["city", "sale_year"])
+
+
+def run_sales_run_replay(spark: SparkSession, job_runs_table: str, source: JobInput, outcomes: str, reports: str) -> None:
+    """Replays every recorded sales report run: the outcome of each, and each successful run's report."""
+    recorded, lines = spark.read.parquet(job_runs_table), source.lines(spark, line_numbers=False)
+    write_table(runs.sales_run_outcomes(recorded, lines), outcomes)
+    runs.write_run_reports(runs.sales_runs_report(recorded, lines), "city", reports)
+
+
+def run_log_run_replay(spark: SparkSession, job_runs_table: str, source: JobInput, outcomes: str, reports: str) -> None:
+    """Replays every recorded log-analyser run: the outcome of each, and each successful run's report."""
+    recorded, lines = spark.read.parquet(job_runs_table), source.lines(spark, line_numbers=False)
+    write_table(runs.log_run_outcomes(recorded, lines), outcomes)
+    runs.write_run_reports(runs.logs_runs_report(recorded, lines), "metric", reports)

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.parsing import is_under, is_visible_file
+from linetally.session import checkpoint_dir
 
 LINE_COLUMNS = ("path", "line_no", "line")
 
 # Largest number of file splits whose line offsets are broadcast when numbering lines of text
-# files; each split adds one small row. Beyond it the offsets are joined with a shuffle.
+# files; each split adds one row of four small fields. Beyond it the offsets are joined with a shuffle.
 MAX_BROADCAST_SPLITS = 200_000
 
 
@@ -43,17 +44,20 @@ def lines_under(lines: DataFrame, folder: str) -> DataFrame:
 def read_lines(spark: SparkSession, location: str, line_numbers: bool = True) -> DataFrame:
     """Reads text files into (path, line_no, line) rows, one per line.
 
-    Spark's text reader already follows the usual conventions: LF, CR and CRLF
-    end a line, compressed files are decompressed, blank lines are kept and
-    hidden files ('.' or '_') are skipped.
-
-    Line numbers cost a second, narrow pass: the first pass counts the lines of
-    every file split, a window over those few rows turns the counts into
-    offsets, and each line adds its position inside its split. Nothing is
-    grouped by file, so one huge file never lands in one task. Pass
-    `line_numbers=False` when only the text matters; line_no is then null.
+    Every file below a folder is read, at any depth. Spark's text reader
+    already follows the usual conventions: LF, CR and CRLF end a line,
+    compressed files are decompressed, blank lines are kept and hidden files
+    ('.' or '_') are skipped.
+
+    Line numbers cost one extra, narrow pass, run when this is called: it
+    counts the lines of every file split, and a window over those few rows
+    turns the counts into offsets, saved with checkpoint(). Each line then adds
+    its position inside its split. Nothing is grouped by file, so one huge
+    file never lands in one task, and the offsets are broadcast only when
+    their counted size is small. Pass `line_numbers=False` when only the text
+    matters; line_no is then null and nothing runs here.
     """
-    raw = spark.read.text(location).select(
+    raw = spark.read.option("recursiveFileLookup", "true").text(location).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_row"),
@@ -67,13 +71,14 @@ def read_lines(spark: SparkSession, location: str, line_numbers: bool = True) ->
         F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_lines")
     )
     earlier = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    checkpoint_dir(spark)
     offsets = splits.select(
         "path",
         "_split",
         "_first_row",
         F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_lines_before"),
-    )
-    if raw.rdd.getNumPartitions() + len(raw.inputFiles()) <= MAX_BROADCAST_SPLITS:
+    ).checkpoint(eager=True)
+    if offsets.count() <= MAX_BROADCAST_SPLITS:
         offsets = F.broadcast(offsets)
     return raw.join(offsets, ["path", "_split"]).select(
         "path",

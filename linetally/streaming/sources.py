@@ -33,7 +33,7 @@ def line_table_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
 
 def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving text files as (path, line_no, line) rows; line_no is null in a stream."""
-    raw = _reader(spark, max_files_per_trigger).text(folder)
+    raw = _reader(spark, max_files_per_trigger).option("recursiveFileLookup", "true").text(folder)
     return raw.select(
         F.col("_metadata.file_path").alias("path"),
         F.lit(None).cast("bigint").alias("line_no"),
