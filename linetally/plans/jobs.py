@@ -109,12 +109,14 @@ def run_sales_by_city_and_year(spark: SparkSession, source: JobInput, output: st
 def run_sales_run_replay(spark: SparkSession, job_runs_table: str, source: JobInput, outcomes: str, reports: str) -> None:
     """Replays every recorded sales report run: the outcome of each, and each successful run's report."""
     recorded, lines = spark.read.parquet(job_runs_table), source.lines(spark, line_numbers=False)
-    write_table(runs.sales_run_outcomes(recorded, lines), outcomes)
-    runs.write_run_reports(runs.sales_runs_report(recorded, lines), "city", reports)
+    run_outcomes, report = runs.replay_sales_runs(recorded, lines)
+    write_table(run_outcomes, outcomes)
+    runs.write_run_reports(report, "city", reports)
 
 
 def run_log_run_replay(spark: SparkSession, job_runs_table: str, source: JobInput, outcomes: str, reports: str) -> None:
     """Replays every recorded log-analyser run: the outcome of each, and each successful run's report."""
     recorded, lines = spark.read.parquet(job_runs_table), source.lines(spark, line_numbers=False)
-    write_table(runs.log_run_outcomes(recorded, lines), outcomes)
-    runs.write_run_reports(runs.logs_runs_report(recorded, lines), "metric", reports)
+    run_outcomes, report = runs.replay_log_runs(recorded, lines)
+    write_table(run_outcomes, outcomes)
+    runs.write_run_reports(report, "metric", reports)

@@ -10,7 +10,9 @@ again for every run. Instead:
 2. each file's summary is copied to every folder that contains it (a path
    `a/b/c.txt` belongs to inputs `a`, `a/b` and `a/b/c.txt`), which turns
    "input is this folder or file" into an equi-join on the input path;
-3. the summaries are added up per input path, then joined to the runs.
+3. the summaries are added up per input path and saved with checkpoint(),
+   so the lines are read once however many steps use the summary;
+4. the saved summary is joined to the runs.
 
 The work grows with the number of files and runs, not with lines times runs,
 and a folder named by thousands of runs is summed once.
@@ -34,6 +36,7 @@ from linetally.functions.parsing import (
     path_prefixes,
 )
 from linetally.plans.sales import sales_fields
+from linetally.session import saved
 
 CITY_JOB = "sales-by-city"
 YEAR_JOB = "sales-by-city-year"
@@ -88,22 +91,23 @@ def _sales_summary(lines: DataFrame, input_paths: DataFrame) -> DataFrame:
 
 def sales_run_outcomes(runs: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per recorded sales report run: whether it succeeded and, if not, why."""
-    return _sales_runs(runs, lines)[0]
+    return replay_sales_runs(runs, lines)[0]
 
 
 def sales_runs_report(runs: DataFrame, lines: DataFrame) -> DataFrame:
     """(run_id, city, total_sales) of every successful sales report run, ascending by run and city."""
-    return _sales_runs(runs, lines)[1]
+    return replay_sales_runs(runs, lines)[1]
 
 
-def _sales_runs(runs: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def replay_sales_runs(runs: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The outcomes and the report rows of the recorded sales report runs, from one pass over the lines."""
     own = runs.where(F.col("job").isin(CITY_JOB, YEAR_JOB))
     year_text = F.regexp_extract(F.coalesce(F.col("arg"), F.lit("")), _YEAR_ARG_PATTERN, 1)
     params = with_output_taken(own, runs).withColumn(
         "run_year",
         F.when((F.col("job") == YEAR_JOB) & (year_text != ""), year_text.try_cast("int")),
     )
-    summary = _sales_summary(lines, params.select("input_path").distinct())
+    summary = saved(_sales_summary(lines, params.select("input_path").distinct()))
     health = summary.groupBy("input_path").agg(
         F.sum("unpriced").alias("unpriced_all"), F.sum("undated").alias("undated_all")
     )
@@ -142,17 +146,20 @@ def _sales_runs(runs: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame
 # ---------------------------------------------------------------- log runs
 
 
-def _log_runs(runs: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def replay_log_runs(runs: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The outcomes and the report rows of the recorded log-analyser runs, from one pass over the lines."""
     own = runs.where(F.col("job") == LOG_JOB)
     params = with_output_taken(own, runs)
     input_paths = params.select("input_path").distinct()
     addresses = params.where(F.col("arg").isNotNull()).select(F.col("arg").alias("address")).distinct()
 
     status = log_status("line")
-    per_file = lines.groupBy("path", log_address("line").alias("address")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(status == SUCCESS_STATUS).alias("hits"),
-        F.count_if(status.isNull()).alias("unreadable"),
+    per_file = saved(
+        lines.groupBy("path", log_address("line").alias("address")).agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(status == SUCCESS_STATUS).alias("hits"),
+            F.count_if(status.isNull()).alias("unreadable"),
+        )
     )
     totals = _by_input_path(per_file.select("path", "lines"), input_paths, [], ["lines"])
     per_address = _by_input_path(
@@ -189,12 +196,12 @@ def _log_runs(runs: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def log_run_outcomes(runs: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per recorded log-analyser run: whether it succeeded and, if not, why."""
-    return _log_runs(runs, lines)[0]
+    return replay_log_runs(runs, lines)[0]
 
 
 def logs_runs_report(runs: DataFrame, lines: DataFrame) -> DataFrame:
     """(run_id, metric, requests) of every successful log-analyser run, ascending by run and metric."""
-    return _log_runs(runs, lines)[1]
+    return replay_log_runs(runs, lines)[1]
 
 
 # ---------------------------------------------------------------- writing the replayed reports

@@ -45,3 +45,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     else:
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     return sc.getCheckpointDir()
+
+
+def saved(df):
+    """Computes `df` now and cuts its lineage with checkpoint(), for results read by several steps.
+
+    Later steps read the saved rows instead of recomputing them, and a lost
+    executor does not force a recomputation from the source.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
