@@ -42,8 +42,6 @@ NEEDS_QUARANTINE = {
     "sales-by-city-validated",
     "sales-by-city-year-validated",
     "logs-analyser-validated",
-    "load-sales",
-    "load-access-log",
 }
 
 
@@ -97,9 +95,9 @@ def run(args: argparse.Namespace) -> None:
     elif job == "replay-log-runs":
         jobs.run_log_run_replay(spark, args.runs, source, args.outcomes, out)
     elif job == "load-sales":
-        jobs.run_load_sales_table(spark, source, out, quarantine)
+        jobs.run_load_sales_table(spark, source, out)
     elif job == "load-access-log":
-        jobs.run_load_access_log_table(spark, source, out, quarantine)
+        jobs.run_load_access_log_table(spark, source, out)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -3,9 +3,10 @@
 Each job takes its input (a text file, folder or glob, or a line table) and
 a report folder that must not exist yet; it writes sorted key<TAB>value
 lines and a `_SUCCESS` marker, and raises when the input makes the report
-fail, leaving no report behind. Validated jobs also write the lines they
-skipped, with the reason, to a quarantine table: that is a second, filter-only
-pass over the input, streamed straight to files with no shuffle.
+fail. Validated jobs also write the lines they skipped, with the reason, to
+a quarantine table: a second, filter-only pass over the input, streamed
+straight to files with no shuffle. Load jobs write typed rows and quarantined
+lines in a single pass, as two partitions of one table.
 """
 
 from __future__ import annotations
@@ -85,18 +86,21 @@ def run_request_report_validated(
     write_report(logs.request_report_validated(lines, ip, status_index), output)
 
 
-def run_load_sales_table(spark: SparkSession, source: JobInput, table: str, quarantine: str) -> None:
-    """Writes the typed sales table and, separately, the unreadable lines with their reason."""
-    lines = source.lines(spark)
-    write_table(sales.typed_sales(sales.load_sales_table(lines)), table)
-    write_table(sales.sales_quarantine(lines), quarantine)
+def run_load_sales_table(spark: SparkSession, source: JobInput, table: str) -> None:
+    """Writes every sales line typed, in one pass, as two folders of one table.
 
+    `<table>/quarantined=false` holds the readable sales; `<table>/quarantined=true`
+    holds the unreadable lines with their text and reason. One scan and one
+    parse produce both.
+    """
+    rows = sales.load_sales_rows(source.lines(spark))
+    rows.write.mode("errorifexists").partitionBy("quarantined").parquet(table)
 
-def run_load_access_log_table(spark: SparkSession, source: JobInput, table: str, quarantine: str) -> None:
-    """Writes the typed request table and, separately, the lines without address or status."""
-    lines = source.lines(spark)
-    write_table(logs.load_access_log_table(lines), table)
-    write_table(logs.access_log_quarantine(lines), quarantine)
+
+def run_load_access_log_table(spark: SparkSession, source: JobInput, table: str) -> None:
+    """Writes every log line typed, in one pass; lines without address or status go to `quarantined=true`."""
+    rows = logs.load_access_log_rows(source.lines(spark))
+    rows.write.mode("errorifexists").partitionBy("quarantined").parquet(table)
 
 
 def run_sales_by_city_and_year(spark: SparkSession, source: JobInput, output: str, quarantine: str) -> None:

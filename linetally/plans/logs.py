@@ -75,6 +75,32 @@ def load_access_log_table(lines: DataFrame, status_index: int = STATUS_TOKEN) ->
     )
 
 
+def load_access_log_rows(lines: DataFrame, status_index: int = STATUS_TOKEN) -> DataFrame:
+    """`load_access_log_table` plus `line` and `reason` for unreadable lines and a `quarantined` flag.
+
+    Written with partitionBy("quarantined"), one pass gives both the typed
+    request table and the quarantine table.
+    """
+    with_address = has_address("line")
+    parsed = lines.select(
+        "path",
+        "line_no",
+        "line",
+        F.when(with_address, log_address("line")).alias("ip"),
+        F.when(with_address, log_status("line", status_index)).alias("status"),
+    )
+    reason = F.when(F.col("ip").isNull(), F.lit("no_address")).when(F.col("status").isNull(), F.lit("bad_status"))
+    return parsed.select(
+        "path",
+        "line_no",
+        "ip",
+        "status",
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("line")).alias("line"),
+        reason.isNotNull().alias("quarantined"),
+    )
+
+
 def access_log_quarantine(lines: DataFrame, status_index: int = STATUS_TOKEN) -> DataFrame:
     """Lines without an address or a readable status, as (path, line_no, line, reason)."""
     reason = F.when(~has_address("line"), F.lit("no_address")).when(

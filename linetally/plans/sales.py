@@ -156,6 +156,24 @@ def load_sales_table(lines: DataFrame) -> DataFrame:
     )
 
 
+def load_sales_rows(lines: DataFrame) -> DataFrame:
+    """`load_sales_table` plus `line` (the text of unreadable lines only) and a `quarantined` flag.
+
+    Written with partitionBy("quarantined"), one pass gives both the typed
+    table and the quarantine table.
+    """
+    fields = sales_fields(lines).withColumn("reason", _first_failure())
+    ok = F.col("reason").isNull()
+    return fields.select(
+        "path",
+        "line_no",
+        *[F.when(ok, F.col(c)).alias(c) for c in ("sale_date", "city", "product", "price")],
+        "reason",
+        F.when(~ok, F.col("line")).alias("line"),
+        (~ok).alias("quarantined"),
+    )
+
+
 def typed_sales(loaded: DataFrame) -> DataFrame:
     """The passing rows of `load_sales_table`, without the reason."""
     return computed_once(loaded).where(F.col("reason").isNull()).select(*SALES_COLUMNS)

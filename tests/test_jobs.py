@@ -108,3 +108,23 @@ def test_arguments_are_checked():
     with pytest.raises(SystemExit):
         parse_args(["sales-by-city-validated", "in", "out"])
     assert parse_args(["sales-by-city-year", "in", "out", " 2022"]).arg == 2022
+
+
+def test_load_jobs_split_typed_rows_and_quarantine_in_one_table(spark, files, data_root):
+    from linetally import warehouse
+
+    tables = os.path.join(data_root, "odd")
+    out = os.path.join(files, "typed-sales")
+    assert main(["load-sales", os.path.join(tables, "sales_text.parquet"), out, "--line-table"]) == 0
+    good = spark.read.parquet(os.path.join(out, "quarantined=false"))
+    bad = spark.read.parquet(os.path.join(out, "quarantined=true"))
+    loaded = warehouse.load_sales_table(spark, tables)
+    assert good.count() == loaded.where("reason is null").count()
+    assert bad.where("line is null or reason is null").count() == 0
+    assert bad.count() == warehouse.sales_line_quarantine(spark, tables).count()
+
+    logs_out = os.path.join(files, "typed-logs")
+    assert main(["load-access-log", os.path.join(tables, "access_text.parquet"), logs_out, "--line-table"]) == 0
+    both = spark.read.parquet(logs_out)
+    assert both.count() == warehouse.load_access_log_table(spark, tables).count()
+    assert both.where("quarantined = 'true'").count() == warehouse.access_log_quarantine(spark, tables).count()
