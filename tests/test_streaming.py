@@ -132,3 +132,24 @@ def test_replayed_batch_replaces_its_own_changes(spark, scratch):
     write_changes(spark.createDataFrame([("a", 5)], "k string, v bigint"), table, 1)
     write_changes(spark.createDataFrame([("a", 5)], "k string, v bigint"), table, 1)
     assert sorted(tuple(r) for r in current_rows(spark, table, ["k"]).collect()) == [("a", 5), ("b", 2)]
+
+
+def test_text_file_stream_matches_the_batch_report(spark, scratch):
+    from linetally.sources.lines import read_lines
+
+    landing = os.path.join(scratch, "landing")
+    files = {
+        "web1/a.log": [r[2] for r in LOG_ROUND_1],
+        "web2/b.log": [r[2] for r in LOG_ROUND_2[:2]],
+        "web2/.b.log.tmp": ['9.9.9.9 -- [t +0000] "GET /a HTTP/1.1" 200 5'],
+    }
+    for name, texts in files.items():
+        path = os.path.join(landing, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as handle:
+            handle.write("\n".join(texts) + "\n")
+    table, checkpoint = os.path.join(scratch, "by_ip"), os.path.join(scratch, "ckpt")
+    jobs.await_all(jobs.requests_by_ip_stream(sources.text_file_stream(spark, landing, 1), table, checkpoint))
+    got = [tuple(r) for r in jobs.current_requests_by_ip(spark, table).collect()]
+    assert got == [tuple(r) for r in logs.requests_by_ip(read_lines(spark, landing, line_numbers=False)).collect()]
+    assert got == [("1.1.1.1", 3, 2), ("2.2.2.2", 1, 0)]
