@@ -51,7 +51,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("input", help="text file, folder or glob (or a line table with --line-table)")
     parser.add_argument("output", help="report folder (or typed table for the load jobs); must not exist")
     parser.add_argument("arg", nargs="?", help="year for the year reports, client address for the log reports")
-    parser.add_argument("--quarantine", help="table for skipped lines (validated and load jobs)")
+    parser.add_argument("--quarantine", help="table for skipped lines (validated and all-years jobs)")
     parser.add_argument("--line-table", action="store_true", help="read <in> as a parquet line table")
     parser.add_argument("--runs", help="parquet table of recorded runs (replay jobs)")
     parser.add_argument("--outcomes", help="table for each replayed run's outcome (replay jobs)")

@@ -86,17 +86,3 @@ def read_lines(spark: SparkSession, location: str, line_numbers: bool = True) ->
         "line",
     )
 
-
-def spread_narrow_input(lines: DataFrame) -> DataFrame:
-    """Spreads the rows over all cores when the input has fewer splits than cores.
-
-    A small table stored as one parquet row group is read by a single task,
-    and the line parsing after the scan would then use one core. Such input is
-    hash-partitioned by (path, line_no) over the default parallelism. Large
-    inputs already have more splits than cores and pass through unchanged, so
-    no shuffle is added where the data is big.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores, "path", "line_no")
