@@ -174,3 +174,23 @@ def test_year_must_be_an_int(spark):
         sales.sales_by_city_for_year(make_lines(spark, SALES_SMALL), "2022")
     with pytest.raises(ValueError):
         sales.sales_by_city_for_year(make_lines(spark, SALES_SMALL), 0)
+
+
+def test_strict_columns_fail_only_when_read(spark):
+    lines = make_lines(spark, ["99-99-2022 Rabat tv 1,5"])
+    table = sales.sales_table(lines)
+    assert rows(table.select("city", "product")) == [("Rabat", "tv")]
+    with pytest.raises(Exception, match="unreadable price"):
+        table.select("price").collect()
+    with pytest.raises(Exception, match="unreadable sale date"):
+        table.select("sale_date").collect()
+
+
+def test_year_reports_add_up_to_the_city_report_on_clean_lines(spark):
+    texts = [f"{1 + i % 28:02d}-{1 + i % 12:02d}-{2019 + i % 6} C{i % 5} x {i % 50}.{i % 100:02d}" for i in range(400)]
+    lines = make_lines(spark, texts)
+    by_year = {}
+    for year in range(2019, 2025):
+        for city, total in rows(sales.sales_by_city_for_year(lines, year, scale=2)):
+            by_year[city] = round(by_year.get(city, 0.0) + total, 2)
+    assert sorted(by_year.items()) == rows(sales.sales_by_city(lines, scale=2))

@@ -7,7 +7,7 @@ import os
 
 from linetally.plans import logs, records, sales
 from linetally.streaming import jobs, sources
-from linetally.streaming.upserts import current_rows, write_changes
+from linetally.streaming.upserts import compact, current_rows, write_changes
 from tests.compare import assert_same_rows
 from tests.lines import LINE_SCHEMA
 
@@ -153,3 +153,11 @@ def test_text_file_stream_matches_the_batch_report(spark, scratch):
     got = [tuple(r) for r in jobs.current_requests_by_ip(spark, table).collect()]
     assert got == [tuple(r) for r in logs.requests_by_ip(read_lines(spark, landing, line_numbers=False)).collect()]
     assert got == [("1.1.1.1", 3, 2), ("2.2.2.2", 1, 0)]
+
+
+def test_compact_writes_the_current_content_once(spark, scratch):
+    table, snapshot = os.path.join(scratch, "table"), os.path.join(scratch, "snapshot")
+    for batch, rows in enumerate([[("a", 1), ("b", 2)], [("a", 3)], [("c", 4), ("b", 5)]]):
+        write_changes(spark.createDataFrame(rows, "k string, v bigint"), table, batch)
+    compact(spark, table, ["k"], snapshot)
+    assert sorted(tuple(r) for r in spark.read.parquet(snapshot).collect()) == [("a", 3), ("b", 5), ("c", 4)]
