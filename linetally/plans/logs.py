@@ -34,6 +34,7 @@ from linetally.functions.parsing import (
 from linetally.operators.logs import check_address, count_by_ip, requests_from, successful_requests, total_requests
 from linetally.operators.reports import order_report, stack_metrics
 
+
 def access_log_table(lines: DataFrame, status_index: int = STATUS_TOKEN, strict: bool = True) -> DataFrame:
     """Raw log lines as typed (ip, status), one row per line.
 
