@@ -4,9 +4,9 @@ Each job takes its input (a text file, folder or glob, or a line table) and
 a report folder that must not exist yet; it writes sorted key<TAB>value
 lines and a `_SUCCESS` marker, and raises when the input makes the report
 fail. Validated jobs also write the lines they skipped, with the reason, to
-a quarantine table: a second, filter-only pass over the input, streamed
-straight to files with no shuffle. Load jobs write typed rows and quarantined
-lines in a single pass, as two partitions of one table.
+a quarantine table; report and quarantine come from one scan of the input.
+Load jobs write typed rows and quarantined lines in a single pass, as two
+partitions of one table.
 """
 
 from __future__ import annotations
@@ -61,9 +61,9 @@ def run_requests_by_ip(spark: SparkSession, source: JobInput, output: str) -> No
 
 def run_sales_by_city_validated(spark: SparkSession, source: JobInput, output: str, quarantine: str) -> None:
     """City totals over the readable lines; skipped lines go to the quarantine table."""
-    lines = source.lines(spark)
-    write_table(sales.sales_quarantine(lines, dates_read=False), quarantine)
-    write_report(sales.sales_by_city_validated(lines), output)
+    report, skipped = sales.sales_by_city_validated_with_quarantine(source.lines(spark))
+    write_table(skipped, quarantine)
+    write_report(report, output)
 
 
 def run_sales_by_city_for_year_validated(
@@ -71,9 +71,9 @@ def run_sales_by_city_for_year_validated(
 ) -> None:
     """City totals for one year over the readable lines; unreadable lines of scope are quarantined."""
     check_year(year)
-    lines = source.lines(spark)
-    write_table(sales.sales_quarantine(lines, year=year), quarantine)
-    write_report(sales.sales_by_city_for_year_validated(lines, year), output)
+    report, skipped = sales.sales_by_city_for_year_validated_with_quarantine(source.lines(spark), year)
+    write_table(skipped, quarantine)
+    write_report(report, output)
 
 
 def run_request_report_validated(
@@ -81,9 +81,9 @@ def run_request_report_validated(
 ) -> None:
     """The log report of `ip` that never fails; that address's unreadable lines are quarantined."""
     check_address(ip)
-    lines = source.lines(spark)
-    write_table(logs.request_quarantine(lines, ip, status_index), quarantine)
-    write_report(logs.request_report_validated(lines, ip, status_index), output)
+    report, skipped = logs.request_report_validated_with_quarantine(source.lines(spark), ip, status_index)
+    write_table(skipped, quarantine)
+    write_report(report, output)
 
 
 def run_load_sales_table(spark: SparkSession, source: JobInput, table: str) -> None:
@@ -105,9 +105,9 @@ def run_load_access_log_table(spark: SparkSession, source: JobInput, table: str)
 
 def run_sales_by_city_and_year(spark: SparkSession, source: JobInput, output: str, quarantine: str) -> None:
     """city<TAB>year<TAB>total lines for every city and year; unreadable lines are quarantined."""
-    lines = source.lines(spark)
-    write_table(sales.sales_quarantine(lines), quarantine)
-    write_report(sales.sales_by_city_and_year(lines), output, key=["city", "sale_year"])
+    report, skipped = sales.sales_by_city_and_year_with_quarantine(source.lines(spark))
+    write_table(skipped, quarantine)
+    write_report(report, output, key=["city", "sale_year"])
 
 
 def run_sales_run_replay(spark: SparkSession, job_runs_table: str, source: JobInput, outcomes: str, reports: str) -> None:

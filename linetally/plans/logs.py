@@ -33,6 +33,7 @@ from linetally.functions.parsing import (
 )
 from linetally.operators.logs import check_address, count_by_ip, requests_from, successful_requests, total_requests
 from linetally.operators.reports import order_report, stack_metrics
+from linetally.session import saved
 
 
 def access_log_table(lines: DataFrame, status_index: int = STATUS_TOKEN, strict: bool = True) -> DataFrame:
@@ -173,6 +174,34 @@ def request_quarantine(lines: DataFrame, ip: str, status_index: int = STATUS_TOK
     )
 
 
+def request_report_validated_with_quarantine(
+    lines: DataFrame, ip: str, status_index: int = STATUS_TOKEN
+) -> tuple[DataFrame, DataFrame]:
+    """`request_report_validated` and `request_quarantine` from one scan of `lines`.
+
+    The lines to quarantine are grouped by their own identity and every other
+    line falls into one shared group, so each task sends one row for all the
+    ordinary lines plus the few unreadable ones. The small result is saved
+    with checkpoint(), then read for the report and for the quarantine.
+    """
+    ip = check_address(ip)
+    target = log_address("line") == F.lit(ip)
+    status = log_status("line", status_index)
+    skipped = target & status.isNull()
+    grouped = saved(
+        lines.groupBy(
+            *[F.when(skipped, F.col(c)).alias(c) for c in ("path", "line_no", "line")],
+            F.when(skipped, F.lit("bad_status")).alias("reason"),
+        ).agg(
+            F.count(F.lit(1)).alias("total"),
+            F.count_if(target & F.coalesce(_is_success(status), F.lit(False))).alias("hits"),
+        )
+    )
+    totals = grouped.agg(F.sum("total").alias("total"), F.sum("hits").alias("hits"))
+    quarantine = grouped.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
+    return _report_rows(totals, ip), quarantine
+
+
 def requests_by_ip(lines: DataFrame, status_index: int = STATUS_TOKEN) -> DataFrame:
     """(ip, requests, successes) for every address, ascending by ip; never fails.
 

@@ -33,6 +33,7 @@ from linetally.functions.parsing import (
 )
 from linetally.operators.reports import order_report
 from linetally.operators.sales import check_year, city_prices, sales_in_year, sum_by_city
+from linetally.session import saved
 
 # Quarantine reasons, in the order the checks apply.
 TOO_FEW_TOKENS = "too_few_tokens"
@@ -179,6 +180,16 @@ def typed_sales(loaded: DataFrame) -> DataFrame:
     return computed_once(loaded).where(F.col("reason").isNull()).select(*SALES_COLUMNS)
 
 
+def _skip_reason(year: int | None, dates_read: bool) -> Column:
+    """Why a lenient report skips a line (null when it does not); see `sales_quarantine`."""
+    if not dates_read:
+        return F.when(~F.col("has_fields"), F.lit(TOO_FEW_TOKENS)).when(F.col("price").isNull(), F.lit(BAD_PRICE))
+    if year is None:
+        return _first_failure()
+    in_scope = F.col("sale_date").isNull() | in_year("sale_date", check_year(year))
+    return F.when(in_scope, _first_failure())
+
+
 def sales_quarantine(lines: DataFrame, year: int | None = None, dates_read: bool = True) -> DataFrame:
     """The lines a lenient report skips, as (path, line_no, line, reason).
 
@@ -189,19 +200,62 @@ def sales_quarantine(lines: DataFrame, year: int | None = None, dates_read: bool
       a later check. Readable lines of other years are out of scope, not bad.
     """
     fields = sales_fields(lines)
-    if not dates_read:
-        reason = F.when(~F.col("has_fields"), F.lit(TOO_FEW_TOKENS)).when(
-            F.col("price").isNull(), F.lit(BAD_PRICE)
-        )
-    elif year is None:
-        reason = _first_failure()
-    else:
-        in_scope = F.col("sale_date").isNull() | in_year("sale_date", check_year(year))
-        reason = F.when(in_scope, _first_failure())
+    reason = _skip_reason(year, dates_read)
     reasons = computed_once(fields.select("path", "line_no", "line", reason.alias("reason")))
     return reasons.where(F.col("reason").isNotNull())
 
 
+def _report_with_quarantine(
+    lines: DataFrame, counted: Column, reason: Column, keys: dict[str, Column]
+) -> tuple[DataFrame, DataFrame]:
+    """A lenient report and the lines it skips, from one scan and one parse of `lines`.
+
+    One group-by serves both: a counted line is grouped by the report key, a
+    skipped line by its own identity (path, line_no, text, reason), and lines
+    that are neither are dropped first. Counted lines are summed per task
+    before the shuffle, so only the skipped lines cross it one by one. The
+    small result is saved with checkpoint() and split into the two outputs.
+    """
+    skipped = reason.isNotNull()
+    staged = computed_once(
+        sales_fields(lines).select(
+            *[F.when(counted, expr).alias(name) for name, expr in keys.items()],
+            F.when(counted, F.col("price")).alias("price"),
+            counted.alias("_counted"),
+            *[F.when(skipped, F.col(c)).alias(c) for c in ("path", "line_no", "line")],
+            reason.alias("reason"),
+        )
+    ).where(F.col("_counted") | F.col("reason").isNotNull())
+    grouped = saved(
+        staged.groupBy(*keys, "path", "line_no", "line", "reason").agg(
+            F.sum("price").alias("total_sales"), F.count_if("_counted").alias("_counted")
+        )
+    )
+    report = grouped.where(F.col("_counted") > 0).select(*keys, "total_sales").orderBy(*keys)
+    quarantine = grouped.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
+    return report, quarantine
+
+
+def sales_by_city_validated_with_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`sales_by_city_validated` and the lines it skips, from a single pass over `lines`."""
+    return _report_with_quarantine(lines, _priced(), _skip_reason(None, False), {"city": F.col("city")})
+
+
+def sales_by_city_for_year_validated_with_quarantine(
+    lines: DataFrame, year: int = DEFAULT_YEAR
+) -> tuple[DataFrame, DataFrame]:
+    """`sales_by_city_for_year_validated` and the lines it skips, from a single pass over `lines`."""
+    counted = in_year("sale_date", check_year(year)) & _priced()
+    return _report_with_quarantine(lines, counted, _skip_reason(year, True), {"city": F.col("city")})
+
+
+def sales_by_city_and_year_with_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`sales_by_city_and_year` and the lines it skips, from a single pass over `lines`."""
+    counted = F.col("sale_date").isNotNull() & _priced()
+    keys = {"city": F.col("city"), "sale_year": F.year("sale_date")}
+    return _report_with_quarantine(lines, counted, _skip_reason(None, True), keys)
+
+
 def sales_by_city_validated(lines: DataFrame) -> DataFrame:
     """Total sales per city over the lines with four tokens and a readable price; never fails."""
     fields = computed_once(sales_fields(lines).select("city", "has_fields", "price"))

@@ -194,3 +194,21 @@ def test_year_reports_add_up_to_the_city_report_on_clean_lines(spark):
         for city, total in rows(sales.sales_by_city_for_year(lines, year, scale=2)):
             by_year[city] = round(by_year.get(city, 0.0) + total, 2)
     assert sorted(by_year.items()) == rows(sales.sales_by_city(lines, scale=2))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_single_pass_reports_equal_the_separate_jobs(spark, data_root, folder):
+    from linetally import warehouse
+
+    lines = warehouse.sales_lines(spark, f"{data_root}/{folder}")
+    pairs = [
+        (sales.sales_by_city_validated_with_quarantine(lines),
+         sales.sales_by_city_validated(lines), sales.sales_quarantine(lines, dates_read=False)),
+        (sales.sales_by_city_for_year_validated_with_quarantine(lines, 2022),
+         sales.sales_by_city_for_year_validated(lines, 2022), sales.sales_quarantine(lines, year=2022)),
+        (sales.sales_by_city_and_year_with_quarantine(lines),
+         sales.sales_by_city_and_year(lines), sales.sales_quarantine(lines)),
+    ]
+    for (report, skipped), expected_report, expected_skipped in pairs:
+        assert_same_rows(report.collect(), expected_report.collect())
+        assert_same_rows(skipped.collect(), expected_skipped.collect())
