@@ -44,7 +44,7 @@ def file_name(path: Column | str) -> Column:
 
 
 def is_visible_file(path: Column | str) -> Column:
-    """False for files a Hadoop-style reader skips: names starting with '.' or '_'."""
+    """False for files a file-based reader skips as hidden: names starting with '.' or '_'."""
     name = file_name(path)
     return ~(name.startswith(".") | name.startswith("_"))
 

@@ -1,4 +1,4 @@
-"""Streaming reports: files arrive in several rounds, the job stops and restarts, nothing counts twice."""
+"""Streaming reports: files arrive in several deliveries, the job stops and restarts, nothing counts twice."""
 
 from __future__ import annotations
 
@@ -11,13 +11,13 @@ from linetally.streaming.upserts import compact, current_rows, write_changes
 from tests.compare import assert_same_rows
 from tests.lines import LINE_SCHEMA
 
-# Invented sales files, delivered in two rounds.
-ROUND_1 = [
+# Invented sales files, delivered in two batches of files.
+FIRST_DELIVERY = [
     ("sales/s1/2022.txt", 1, "01-01-2022 A x 1"),
     ("sales/s1/2022.txt", 2, "date city product price"),
     ("sales/s1/2022.txt", 3, "02-01-2022 B x 2.5"),
 ]
-ROUND_2 = [
+SECOND_DELIVERY = [
     ("sales/s2/2023.txt", 1, "01-01-2023 A x 10"),
     ("sales/s2/2023.txt", 2, "01-01-2023 A x 10"),
     ("sales/s2/2023.txt", 3, "99-99-2023 C x 1,5"),
@@ -36,14 +36,14 @@ def test_sales_stream_resumes_without_double_counting(spark, scratch):
         lines = sources.line_table_stream(spark, landing, max_files_per_trigger=1)
         jobs.await_all(jobs.sales_by_city_stream(lines, table, checkpoint, quarantine))
 
-    deliver(spark, landing, ROUND_1)
+    deliver(spark, landing, FIRST_DELIVERY)
     run()
     assert_same_rows(jobs.current_city_totals(spark, table).collect(), [("A", 1.0), ("B", 2.5)])
 
-    deliver(spark, landing, ROUND_2)
+    deliver(spark, landing, SECOND_DELIVERY)
     run()
     run()  # nothing new: totals stay
-    everything = spark.createDataFrame(ROUND_1 + ROUND_2, LINE_SCHEMA).where("path not like '%/\\_%'")
+    everything = spark.createDataFrame(FIRST_DELIVERY + SECOND_DELIVERY, LINE_SCHEMA).where("path not like '%/\\_%'")
     assert_same_rows(jobs.current_city_totals(spark, table).collect(), sales.sales_by_city_validated(everything).collect())
     assert jobs.current_city_totals(spark, table).collect()[0].total_sales == 21.0
     skipped = sorted((r.path, r.line_no, r.reason) for r in spark.read.parquet(quarantine).collect())
@@ -83,13 +83,13 @@ def test_late_exports_fold_into_their_sale_year(spark, scratch):
     assert_same_rows(got, batch.collect())
 
 
-# Invented access-log lines, delivered in two rounds.
-LOG_ROUND_1 = [
+# Invented access-log lines, delivered in two batches of files.
+LOG_FIRST_DELIVERY = [
     ("logs/w1/a.log", 1, '1.1.1.1 -- [t +0000] "GET /a HTTP/1.1" 200 5'),
     ("logs/w1/a.log", 2, '2.2.2.2 -- [t +0000] "GET /a HTTP/1.1" 500 5'),
     ("logs/w1/a.log", 3, ""),
 ]
-LOG_ROUND_2 = [
+LOG_SECOND_DELIVERY = [
     ("logs/w1/b.log", 1, '1.1.1.1 -- [t +0000] "GET /a HTTP/1.1" 0200 5'),
     ("logs/w1/b.log", 2, '1.1.1.1 -- [t +0000] "-" 400 0'),
     ("logs/w1/.b.log.tmp", 1, '1.1.1.1 -- [t +0000] "GET /a HTTP/1.1" 200 5'),
@@ -107,12 +107,12 @@ def test_log_streams_resume_and_equal_the_batch_reports(spark, scratch):
             jobs.request_report_stream(lines, "1.1.1.1", report, checkpoint),
         ])
 
-    deliver(spark, landing, LOG_ROUND_1)
+    deliver(spark, landing, LOG_FIRST_DELIVERY)
     run()
     assert_same_rows(jobs.current_request_report(spark, report).collect(), [("1.1.1.1", 1), ("total-request", 3)])
-    deliver(spark, landing, LOG_ROUND_2)
+    deliver(spark, landing, LOG_SECOND_DELIVERY)
     run()
-    everything = spark.createDataFrame(LOG_ROUND_1 + LOG_ROUND_2, LINE_SCHEMA).where("path not like '%/.%'")
+    everything = spark.createDataFrame(LOG_FIRST_DELIVERY + LOG_SECOND_DELIVERY, LINE_SCHEMA).where("path not like '%/.%'")
     assert [tuple(r) for r in jobs.current_requests_by_ip(spark, by_ip).collect()] == [
         tuple(r) for r in logs.requests_by_ip(everything).collect()
     ]
@@ -139,8 +139,8 @@ def test_text_file_stream_matches_the_batch_report(spark, scratch):
 
     landing = os.path.join(scratch, "landing")
     files = {
-        "web1/a.log": [r[2] for r in LOG_ROUND_1],
-        "web2/b.log": [r[2] for r in LOG_ROUND_2[:2]],
+        "web1/a.log": [r[2] for r in LOG_FIRST_DELIVERY],
+        "web2/b.log": [r[2] for r in LOG_SECOND_DELIVERY[:2]],
         "web2/.b.log.tmp": ['9.9.9.9 -- [t +0000] "GET /a HTTP/1.1" 200 5'],
     }
     for name, texts in files.items():
