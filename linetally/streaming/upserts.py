@@ -1,12 +1,13 @@
 """A keyed totals table that streaming jobs upsert into after every micro-batch.
 
 Plain parquet has no MERGE, so the table is kept as a change log: batch N
-writes the new values of the keys it changed into `<table>/batch_id=N`, and
+appends the new values of the keys it changed to `<table>/batch_id=N`, and
 the current table is, for every key, its row from the latest batch that
-touched it. Writing a batch overwrites its own folder, so a batch that
-Structured Streaming replays after a failure replaces its earlier output
-instead of adding to it. Together with the stream's checkpoint this makes
-each input row count exactly once.
+touched it. A batch that Structured Streaming replays after a failure reads
+the same input offsets against the same saved state, so it appends rows equal
+to the ones it wrote before (or completes a write cut short); "latest row per
+key" reads the same totals either way, and nothing is ever deleted. Together
+with the stream's checkpoint this makes each input row count exactly once.
 """
 
 from __future__ import annotations
@@ -20,15 +21,16 @@ BATCH_COLUMN = "batch_id"
 
 
 def write_changes(changes: DataFrame, table: str, batch_id: int) -> None:
-    """Stores one batch's changed rows; replaying the batch rewrites the same folder."""
-    changes.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
+    """Stores one batch's changed rows; a replay of the batch appends the same rows again."""
+    changes.write.mode("append").parquet(f"{table.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
 
 
 def current_rows(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
     """The table's current content: each key's row from the latest batch that changed it.
 
     A partially aggregated max_by per key, so even a key changed by every
-    batch costs one row per task in the shuffle.
+    batch costs one row per task in the shuffle. Rows a replayed batch wrote
+    twice are equal, so either one is the answer.
     """
     log = spark.read.parquet(table)
     values = [c for c in log.columns if c not in (*keys, BATCH_COLUMN)]

@@ -125,7 +125,7 @@ def test_log_streams_resume_and_equal_the_batch_reports(spark, scratch):
     )
 
 
-def test_replayed_batch_replaces_its_own_changes(spark, scratch):
+def test_replayed_batch_leaves_the_current_rows_unchanged(spark, scratch):
     table = os.path.join(scratch, "table")
     first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint")
     write_changes(first, table, 0)
