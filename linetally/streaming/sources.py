@@ -14,7 +14,7 @@ from linetally.sources.lines import visible_lines
 
 LINE_TABLE_SCHEMA = "path STRING, line_no BIGINT, line STRING"
 SALE_RECORD_SCHEMA = (
-    "receipt_id BIGINT, sale_date DATE, city STRING, product STRING, price DOUBLE, exported_at TIMESTAMP"
+    "receipt_id BIGINT, sale_date DATE, city STRING, product STRING, price DOUBLE, exported_at TIMESTAMP_NTZ"
 )
 
 

@@ -161,3 +161,16 @@ def test_compact_writes_the_current_content_once(spark, scratch):
         write_changes(spark.createDataFrame(rows, "k string, v bigint"), table, batch)
     compact(spark, table, ["k"], snapshot)
     assert sorted(tuple(r) for r in spark.read.parquet(snapshot).collect()) == [("a", 3), ("b", 5), ("c", 4)]
+
+
+def test_record_stream_reads_the_export_as_written(spark, data_root, scratch):
+    from linetally import warehouse
+
+    export = warehouse.sale_record_rows(spark, f"{data_root}/sf0.001")
+    landing = os.path.join(scratch, "exports")
+    export.write.parquet(landing)
+    stream = sources.sale_record_stream(spark, landing)
+    assert stream.schema == export.schema
+    query = stream.writeStream.format("memory").queryName("exports_seen").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert_same_rows(spark.table("exports_seen").collect(), export.collect())
