@@ -74,3 +74,22 @@ def test_year_report_on_typed_export_pushes_bounds_to_the_scan(spark, tables, ca
 def test_address_lines_push_a_prefix_filter(spark, tables, capsys):
     text = plan_text(warehouse.requests_from_ip(spark, tables), capsys)
     assert "StringStartsWith(line,10.0.0.1 -- )" in text
+
+
+def test_run_replay_summaries_scan_the_lines_once(spark, tables, capsys):
+    from linetally.plans import runs
+
+    job_runs = warehouse.job_run_rows(spark, tables)
+    inputs = job_runs.select("input_path").distinct()
+    text = plan_text(runs._sales_summary(warehouse.sales_lines(spark, tables), inputs), capsys)
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, flags=re.M)) == 2  # the lines and the run table
+    assert text.count("sales_text.parquet") == 1
+
+
+def test_single_pass_quarantine_scans_the_lines_once(spark, tables, capsys):
+    from linetally.plans import sales
+
+    lines = warehouse.sales_lines(spark, tables)
+    report, skipped = sales.sales_by_city_validated_with_quarantine(lines)
+    for df in (report, skipped):
+        assert "sales_text.parquet" not in plan_text(df, capsys)
