@@ -45,6 +45,9 @@ LOG_JOB = "logs-analyser"
 # The year argument: an integer with optional sign, surrounding white space (as trimmed by Java) allowed.
 _YEAR_ARG_PATTERN = r"^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*$"
 
+# Largest number of distinct run addresses looked up through a broadcast copy; one short string each.
+MAX_BROADCAST_ADDRESSES = 200_000
+
 OUTCOME_COLUMNS = ("run_id", "job", "input_path", "output_path", "arg", "succeeded", "reason")
 
 
@@ -146,6 +149,31 @@ def replay_sales_runs(runs: DataFrame, lines: DataFrame) -> tuple[DataFrame, Dat
 # ---------------------------------------------------------------- log runs
 
 
+def _log_summary(lines: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Per file and asked-for address: lines, status-200 lines and unreadable statuses.
+
+    Only addresses some run asks about need counts of their own. When there
+    are at most MAX_BROADCAST_ADDRESSES of them (counted first), each line looks
+    its address up in a broadcast copy, and all other lines of a file share one
+    group with a null address, so the summary has about one row per file and
+    the status is parsed only on the asked-for lines. Beyond that bound the
+    lines are grouped by every address instead, with no broadcast.
+    """
+    status = log_status("line")
+    if addresses.count() <= MAX_BROADCAST_ADDRESSES:
+        wanted = F.broadcast(addresses.withColumnRenamed("address", "_wanted"))
+        keyed = lines.join(wanted, log_address("line") == F.col("_wanted"), "left")
+        address = F.col("_wanted")
+    else:
+        keyed, address = lines, log_address("line")
+    asked = address.isNotNull()
+    return keyed.groupBy("path", address.alias("address")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(asked & (status == SUCCESS_STATUS)).alias("hits"),
+        F.count_if(asked & status.isNull()).alias("unreadable"),
+    )
+
+
 def replay_log_runs(runs: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The outcomes and the report rows of the recorded log-analyser runs, from one pass over the lines."""
     own = runs.where(F.col("job") == LOG_JOB)
@@ -153,14 +181,7 @@ def replay_log_runs(runs: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataF
     input_paths = params.select("input_path").distinct()
     addresses = params.where(F.col("arg").isNotNull()).select(F.col("arg").alias("address")).distinct()
 
-    status = log_status("line")
-    per_file = saved(
-        lines.groupBy("path", log_address("line").alias("address")).agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(status == SUCCESS_STATUS).alias("hits"),
-            F.count_if(status.isNull()).alias("unreadable"),
-        )
-    )
+    per_file = saved(_log_summary(lines, addresses))
     totals = _by_input_path(per_file.select("path", "lines"), input_paths, [], ["lines"])
     per_address = _by_input_path(
         per_file.join(addresses, "address", "left_semi"), input_paths, ["address"], ["hits", "unreadable"]
