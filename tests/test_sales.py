@@ -52,7 +52,7 @@ def test_empty_input_gives_empty_reports(spark):
 
 ERROR = "error"
 
-# (line, city report, year-2022 report): one-line files that test each reading rule.
+# Invented one-line files that test each reading rule: (line, city report, year-2022 report).
 ONE_LINE_CASES = [
     ("01-01-2022 Rabat tv", ERROR, ERROR),  # three tokens
     ("01-01-2021 Rabat tv oops", ERROR, []),  # bad price in another year is never read by the year job
@@ -104,6 +104,7 @@ def test_cities_are_exact_text(spark):
     assert len(rows(sales.sales_by_city(lines))) == 3
 
 
+# Invented sales lines, readable and not.
 MIXED = [
     "date city product price",  # header: four tokens, bad date and bad price
     "01-01-2022 A x 1",
