@@ -71,8 +71,12 @@ def load_access_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(ip, status) of every access-log line that has an address."""
-    loaded = computed_once(load_access_log_table(spark, tables_dir).select("ip", "status"))
+    """(ip, status) of every access-log line that has an address.
+
+    A filter on the address runs before the status is parsed, and a count per
+    address never parses it at all.
+    """
+    loaded = load_access_log_table(spark, tables_dir).select("ip", "status")
     return loaded.where(F.col("ip").isNotNull())
 
 
@@ -189,8 +193,8 @@ def typed_requests_from(spark: SparkSession, tables_dir: str, ip: str = DEFAULT_
 
 
 def typed_successful_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(ip, status) of the lines with status 200."""
-    return successful_requests(typed_requests(spark, tables_dir))
+    """(ip, status) of the lines with status 200; each status is parsed once, then tested."""
+    return successful_requests(computed_once(typed_requests(spark, tables_dir)))
 
 
 def total_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
