@@ -88,3 +88,27 @@ def test_positions_follow_the_existing_order(spark):
     ordered = sorted(numbered, key=lambda r: r.line_no)
     assert [r.line_no for r in ordered] == list(range(1, 3001))
     assert [r.city for r in ordered] == sorted(r.city for r in numbered)
+
+
+def test_line_numbers_without_broadcasting_the_offsets(spark, scratch, monkeypatch):
+    from linetally.sources import lines as line_sources
+
+    folder = os.path.join(scratch, "in")
+    texts = [f"row {i}" for i in range(1, 2001)]
+    write_text(os.path.join(folder, "f.txt"), "\n".join(texts) + "\n")
+    monkeypatch.setattr(line_sources, "MAX_BROADCAST_SPLITS", 0)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = sorted((r.line_no, r.line) for r in read_lines(spark, folder).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [(i + 1, t) for i, t in enumerate(texts)]
+
+
+def test_saved_results_keep_their_rows_and_use_the_configured_folder(spark):
+    from linetally.session import checkpoint_dir, saved
+
+    configured = spark.conf.get("spark.checkpoint.dir")
+    assert configured.rstrip("/").split("/")[-1] in checkpoint_dir(spark)
+    df = spark.range(100).selectExpr("id % 7 as k").groupBy("k").count()
+    assert sorted(tuple(r) for r in saved(df).collect()) == sorted(tuple(r) for r in df.collect())
