@@ -58,7 +58,7 @@ def run_duckdb(tables_dir: str, sql: str):
     return con.execute(sql).fetchall()
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("query, sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_query_matches_reference_sql(spark, data_root, folder, query, sql):
     tables_dir = os.path.join(data_root, folder)
