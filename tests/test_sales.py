@@ -213,3 +213,17 @@ def test_single_pass_reports_equal_the_separate_jobs(spark, data_root, folder):
     for (report, skipped), expected_report, expected_skipped in pairs:
         assert_same_rows(report.collect(), expected_report.collect())
         assert_same_rows(skipped.collect(), expected_skipped.collect())
+
+
+def test_reading_rules_do_not_depend_on_ansi_mode(spark):
+    lines = make_lines(spark, MIXED)
+    with_ansi = rows(sales.sales_by_city_validated(lines))
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert rows(sales.sales_by_city_validated(lines)) == with_ansi
+        with pytest.raises(Exception, match="unreadable"):
+            sales.sales_by_city(lines).collect()
+        with pytest.raises(Exception, match="unreadable"):
+            sales.sales_by_city_for_year(lines, 2022).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
