@@ -49,9 +49,8 @@ def access_log_table(lines: DataFrame, status_index: int = STATUS_TOKEN, strict:
     """
     status = log_status("line", status_index)
     if strict:
-        where = F.concat_ws(
-            "", F.lit("unreadable status at "), F.col("path"), F.lit(":"), F.col("line_no").cast("string")
-        )
+        place = F.concat_ws(":", F.col("path"), F.col("line_no").cast("string"))
+        where = F.concat_ws("", F.lit("unreadable status at "), place, F.lit(": "), F.col("line"))
         return lines.select(
             log_address("line").alias("ip"),
             F.when(status.isNotNull(), status).otherwise(F.raise_error(where)).alias("status"),

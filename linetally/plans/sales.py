@@ -44,16 +44,9 @@ SALES_COLUMNS = ("path", "line_no", "sale_date", "city", "product", "price")
 
 
 def _where(message: str) -> Column:
-    """Error text naming the line: '<message> at <path>:<line_no>: <line>'."""
-    return F.concat_ws(
-        "",
-        F.lit(message + " at "),
-        F.col("path"),
-        F.lit(":"),
-        F.col("line_no").cast("string"),
-        F.lit(": "),
-        F.col("line"),
-    )
+    """Error text naming the line: '<message> at <path>:<line_no>: <line>' (no number when unknown)."""
+    place = F.concat_ws(":", F.col("path"), F.col("line_no").cast("string"))
+    return F.concat_ws("", F.lit(message + " at "), place, F.lit(": "), F.col("line"))
 
 
 def _fail_unless(condition: Column, value: Column, message: str) -> Column:

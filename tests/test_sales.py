@@ -227,3 +227,9 @@ def test_reading_rules_do_not_depend_on_ansi_mode(spark):
             sales.sales_by_city_for_year(lines, 2022).collect()
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_failure_names_the_unreadable_line(spark):
+    lines = make_lines(spark, ["01-01-2022 A x 1", "01-01-2022 B x 1,5"], path="s/store-1/2022.txt")
+    with pytest.raises(Exception, match="unreadable price at s/store-1/2022.txt:2: 01-01-2022 B x 1,5"):
+        sales.sales_by_city(lines).collect()
