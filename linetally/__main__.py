@@ -55,7 +55,12 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--line-table", action="store_true", help="read <in> as a parquet line table")
     parser.add_argument("--runs", help="parquet table of recorded runs (replay jobs)")
     parser.add_argument("--outcomes", help="table for each replayed run's outcome (replay jobs)")
+    parser.add_argument(
+        "--status-index", type=int, default=5, help="0-based token of the request part holding the status (log jobs)"
+    )
     args = parser.parse_args(argv)
+    if args.status_index < 0:
+        parser.error("--status-index must be 0 or more")
     if args.job.startswith("replay-") and not (args.runs and args.outcomes):
         parser.error(f"{args.job} needs --runs and --outcomes; <out> is the folder for the run reports")
     if args.job in NEEDS_ARG and args.arg is None:
@@ -79,15 +84,15 @@ def run(args: argparse.Namespace) -> None:
     elif job == "sales-by-city-year":
         jobs.run_sales_by_city_for_year(spark, source, out, arg)
     elif job == "logs-analyser":
-        jobs.run_request_report(spark, source, out, arg)
+        jobs.run_request_report(spark, source, out, arg, args.status_index)
     elif job == "requests-by-ip":
-        jobs.run_requests_by_ip(spark, source, out)
+        jobs.run_requests_by_ip(spark, source, out, args.status_index)
     elif job == "sales-by-city-validated":
         jobs.run_sales_by_city_validated(spark, source, out, quarantine)
     elif job == "sales-by-city-year-validated":
         jobs.run_sales_by_city_for_year_validated(spark, source, out, quarantine, arg)
     elif job == "logs-analyser-validated":
-        jobs.run_request_report_validated(spark, source, out, quarantine, arg)
+        jobs.run_request_report_validated(spark, source, out, quarantine, arg, args.status_index)
     elif job == "sales-by-city-and-year":
         jobs.run_sales_by_city_and_year(spark, source, out, quarantine)
     elif job == "replay-sales-runs":

@@ -48,15 +48,18 @@ def run_sales_by_city_for_year(spark: SparkSession, source: JobInput, output: st
     write_report(sales.sales_by_city_for_year(source.lines(spark, line_numbers=False), year), output)
 
 
-def run_request_report(spark: SparkSession, source: JobInput, output: str, ip: str) -> None:
+def run_request_report(
+    spark: SparkSession, source: JobInput, output: str, ip: str, status_index: int = STATUS_TOKEN
+) -> None:
     """All-lines count and the successes of `ip`; an unreadable status of `ip` fails the job."""
     check_address(ip)
-    write_report(logs.request_report(source.lines(spark, line_numbers=False), ip), output)
+    write_report(logs.request_report(source.lines(spark, line_numbers=False), ip, status_index), output)
 
 
-def run_requests_by_ip(spark: SparkSession, source: JobInput, output: str) -> None:
+def run_requests_by_ip(spark: SparkSession, source: JobInput, output: str, status_index: int = STATUS_TOKEN) -> None:
     """Requests and successes of every address, as ip<TAB>requests<TAB>successes in several files."""
-    write_report(logs.requests_by_ip(source.lines(spark, line_numbers=False)), output, single_file=False)
+    report = logs.requests_by_ip(source.lines(spark, line_numbers=False), status_index)
+    write_report(report, output, single_file=False)
 
 
 def run_sales_by_city_validated(spark: SparkSession, source: JobInput, output: str, quarantine: str) -> None:

@@ -128,3 +128,10 @@ def test_load_jobs_split_typed_rows_and_quarantine_in_one_table(spark, files, da
     both = spark.read.parquet(logs_out)
     assert both.count() == warehouse.load_access_log_table(spark, tables).count()
     assert both.where("quarantined = 'true'").count() == warehouse.access_log_quarantine(spark, tables).count()
+
+
+def test_status_position_can_be_set_on_the_command_line(spark, files):
+    logs_dir = os.path.join(files, "l")
+    out = os.path.join(files, "out-ip-6")
+    assert main(["requests-by-ip", logs_dir, out, "--status-index", "6"]) == 0
+    assert report_text(out) == ["10.0.0.1\t1\t0", "10.0.0.10\t1\t0", "10.0.0.3\t1\t0"]
