@@ -112,3 +112,11 @@ def test_saved_results_keep_their_rows_and_use_the_configured_folder(spark):
     assert configured.rstrip("/").split("/")[-1] in checkpoint_dir(spark)
     df = spark.range(100).selectExpr("id % 7 as k").groupBy("k").count()
     assert sorted(tuple(r) for r in saved(df).collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_empty_inputs(spark, scratch):
+    folder = os.path.join(scratch, "empty")
+    os.makedirs(folder)
+    assert read_lines(spark, folder).collect() == []
+    empty_report = spark.createDataFrame([], "city string, total_sales double")
+    assert with_positions(order_report(empty_report)).collect() == []
