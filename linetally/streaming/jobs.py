@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linetally.functions.parsing import SUCCESS_STATUS, TOTAL_LABEL, log_address, log_status
+from linetally.functions.parsing import SUCCESS_STATUS, TOTAL_LABEL, computed_once, log_address, log_status
 from linetally.operators.logs import check_address
 from linetally.operators.reports import order_report
 from linetally.plans.logs import access_log_table
@@ -74,7 +74,7 @@ def sales_by_city_stream(
     not read. Two queries share the source folder: the totals and the
     quarantine, each with its own checkpoint.
     """
-    fields = sales_fields(lines)
+    fields = computed_once(sales_fields(lines).select("city", "has_fields", "price"))
     counted = fields.where(F.col("has_fields") & F.col("price").isNotNull())
     totals = counted.groupBy("city").agg(F.sum("price").alias("total_sales"))
     skipped = sales_quarantine(lines, dates_read=False)
@@ -86,7 +86,7 @@ def sales_by_city_stream(
 
 def current_city_totals(spark: SparkSession, table: str) -> DataFrame:
     """The totals table of `sales_by_city_stream`, ascending by city."""
-    return order_report(current_rows(spark, table, ["city"]))
+    return order_report(current_rows(spark, table, ["city"], "city STRING, total_sales DOUBLE"))
 
 
 def sales_by_city_and_year_records_stream(
@@ -109,7 +109,8 @@ def sales_by_city_and_year_records_stream(
 
 def current_city_year_totals(spark: SparkSession, table: str) -> DataFrame:
     """The totals table of `sales_by_city_and_year_records_stream`, ordered by city and year."""
-    return current_rows(spark, table, ["city", "sale_year"]).orderBy("city", "sale_year")
+    schema = "city STRING, sale_year INT, total_sales DOUBLE"
+    return current_rows(spark, table, ["city", "sale_year"], schema).orderBy("city", "sale_year")
 
 
 # ---------------------------------------------------------------- access logs
@@ -131,7 +132,7 @@ def requests_by_ip_stream(lines: DataFrame, table: str, checkpoint: str, trigger
 
 def current_requests_by_ip(spark: SparkSession, table: str) -> DataFrame:
     """The totals table of `requests_by_ip_stream`, ascending by ip."""
-    return order_report(current_rows(spark, table, ["ip"]))
+    return order_report(current_rows(spark, table, ["ip"], "ip STRING, requests BIGINT, successes BIGINT"))
 
 
 def request_report_stream(
@@ -161,7 +162,8 @@ def request_report_stream(
 
 def current_request_report(spark: SparkSession, table: str) -> DataFrame:
     """The report table of `request_report_stream`: rows above zero, ascending by metric."""
-    return order_report(current_rows(spark, table, ["metric"]).where(F.col("requests") > 0))
+    current = current_rows(spark, table, ["metric"], "metric STRING, requests BIGINT")
+    return order_report(current.where(F.col("requests") > 0))
 
 
 def await_all(streams: StreamingQuery | list[StreamingQuery]) -> None:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,14 +26,20 @@ def write_changes(changes: DataFrame, table: str, batch_id: int) -> None:
     changes.write.mode("append").parquet(f"{table.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
 
 
-def current_rows(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+def current_rows(spark: SparkSession, table: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
     """The table's current content: each key's row from the latest batch that changed it.
 
     A partially aggregated max_by per key, so even a key changed by every
     batch costs one row per task in the shuffle. Rows a replayed batch wrote
-    twice are equal, so either one is the answer.
+    twice are equal, so either one is the answer. Before the first batch the
+    table does not exist yet; given its `schema`, that reads as no rows.
     """
-    log = spark.read.parquet(table)
+    try:
+        log = spark.read.parquet(table)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in (*keys, BATCH_COLUMN)]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])

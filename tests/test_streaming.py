@@ -174,3 +174,13 @@ def test_record_stream_reads_the_export_as_written(spark, data_root, scratch):
     query = stream.writeStream.format("memory").queryName("exports_seen").trigger(availableNow=True).start()
     query.awaitTermination()
     assert_same_rows(spark.table("exports_seen").collect(), export.collect())
+
+
+def test_streams_over_an_empty_landing_folder_report_nothing(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    report, checkpoint = os.path.join(scratch, "report"), os.path.join(scratch, "ckpt")
+    lines = sources.line_table_stream(spark, landing)
+    jobs.await_all(jobs.request_report_stream(lines, "1.1.1.1", report, checkpoint))
+    assert jobs.current_request_report(spark, report).collect() == []
+    assert jobs.current_city_totals(spark, os.path.join(scratch, "never-written")).collect() == []
