@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linetally.functions.parsing import SUCCESS_STATUS, TOTAL_LABEL, computed_once, log_address, log_status
+from linetally.functions.parsing import SUCCESS_STATUS, TOTAL_LABEL, computed_once, in_year, log_address, log_status
 from linetally.operators.logs import check_address
 from linetally.operators.reports import order_report
+from linetally.operators.sales import check_year
 from linetally.plans.logs import access_log_table
 from linetally.plans.sales import sales_fields, sales_quarantine
 from linetally.streaming.upserts import current_rows, write_changes
@@ -84,8 +85,29 @@ def sales_by_city_stream(
     ]
 
 
+def sales_by_city_for_year_stream(
+    lines: DataFrame, year: int, table: str, checkpoint: str, quarantine: str, trigger: dict | None = None
+) -> list[StreamingQuery]:
+    """Keeps (city, total_sales) for one year current over arriving sales lines.
+
+    A line counts when its date is readable and in `year` and it has four
+    tokens and a readable price; lines with an unreadable date, and bad lines
+    of that year, go to the quarantine. Late-filed lines count in the year of
+    their date.
+    """
+    check_year(year)
+    fields = computed_once(sales_fields(lines).select("sale_date", "city", "has_fields", "price"))
+    counted = fields.where(in_year("sale_date", year) & F.col("has_fields") & F.col("price").isNotNull())
+    totals = counted.groupBy("city").agg(F.sum("price").alias("total_sales"))
+    skipped = sales_quarantine(lines, year=year)
+    return [
+        _start_totals(totals, table, checkpoint, "sales_by_city_for_year_totals", trigger),
+        _start_quarantine(skipped, quarantine, checkpoint, "sales_by_city_for_year_quarantine", trigger),
+    ]
+
+
 def current_city_totals(spark: SparkSession, table: str) -> DataFrame:
-    """The totals table of `sales_by_city_stream`, ascending by city."""
+    """The totals table of `sales_by_city_stream` or `sales_by_city_for_year_stream`, ascending by city."""
     return order_report(current_rows(spark, table, ["city"], "city STRING, total_sales DOUBLE"))
 
 

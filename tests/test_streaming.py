@@ -184,3 +184,24 @@ def test_streams_over_an_empty_landing_folder_report_nothing(spark, scratch):
     jobs.await_all(jobs.request_report_stream(lines, "1.1.1.1", report, checkpoint))
     assert jobs.current_request_report(spark, report).collect() == []
     assert jobs.current_city_totals(spark, os.path.join(scratch, "never-written")).collect() == []
+
+
+def test_year_stream_resumes_and_equals_the_batch_report(spark, scratch):
+    landing, table, quarantine, checkpoint = (os.path.join(scratch, n) for n in ("in", "totals", "bad", "ckpt"))
+
+    def run():
+        lines = sources.line_table_stream(spark, landing, max_files_per_trigger=1)
+        jobs.await_all(jobs.sales_by_city_for_year_stream(lines, 2023, table, checkpoint, quarantine))
+
+    deliver(spark, landing, FIRST_DELIVERY)
+    run()
+    deliver(spark, landing, SECOND_DELIVERY)
+    run()
+    everything = spark.createDataFrame(FIRST_DELIVERY + SECOND_DELIVERY, LINE_SCHEMA).where("path not like '%/\\_%'")
+    assert [tuple(r) for r in jobs.current_city_totals(spark, table).collect()] == [("A", 20.0)]
+    assert_same_rows(
+        jobs.current_city_totals(spark, table).collect(),
+        sales.sales_by_city_for_year_validated(everything, 2023).collect(),
+    )
+    skipped = sorted((r.path, r.line_no, r.reason) for r in spark.read.parquet(quarantine).collect())
+    assert skipped == [("sales/s1/2022.txt", 2, "bad_date"), ("sales/s2/2023.txt", 3, "bad_date")]
