@@ -15,6 +15,7 @@ import zlib
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +49,11 @@ class SentenceModel:
                 for match in SENTENCE.finditer(text)]
 
 
+def word_weights(model: SentenceModel) -> dict[str, float]:
+    """The weight of each word, looked up as it is asked for."""
+    return Remembered(lambda word: float(sum(model.weights[one] for one in features(word, len(model.weights)))))
+
+
 def noisy_or(log_odds: list[float]) -> float:
     """The probability that at least one sentence is toxic; 0 without sentences."""
     clean = sum(-max(z, 0.0) - math.log1p(math.exp(-abs(z))) for z in log_odds)
@@ -127,8 +133,7 @@ def score(docs: DataFrame, model: SentenceModel, threshold: float = TOXIC_SCORE)
     each give a row; other columns are not read.
     """
     def start():
-        weight = Remembered(lambda word: float(sum(model.weights[one]
-                                                   for one in features(word, len(model.weights)))))
+        weight = word_weights(model)
 
         def apply(rows):
             odds = [model.log_odds(text or "", weight) for text in rows["text"]]
@@ -144,6 +149,19 @@ def score(docs: DataFrame, model: SentenceModel, threshold: float = TOXIC_SCORE)
                          "toxic_sentences")
 
 
+def remove_toxic(docs: DataFrame, model: SentenceModel, threshold: float = TOXIC_SCORE) -> DataFrame:
+    """`docs` (text and any other columns) without the rows that score `threshold` or more; null texts stay."""
+    weight = None
+
+    @F.pandas_udf("double")
+    def document_score(texts: pd.Series) -> pd.Series:
+        nonlocal weight
+        weight = weight or word_weights(model)
+        return texts.map(lambda text: noisy_or([z for z, _, _ in model.log_odds(text or "", weight)]))
+
+    return docs.where(document_score("text") < threshold)
+
+
 def held_out(doc_id) -> Column:
     """Whether a document's label is kept from training, to measure the scores: one in three, by its id."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
