@@ -15,6 +15,7 @@ which Spark aggregates before it moves them.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -167,30 +168,30 @@ class Shard:
 
 
 def shared_anchors(docs: DataFrame, crowd: int) -> DataFrame:
-    """(doc_id, version, anchors, crowded): the anchors of each document that others have too."""
+    """(doc_id, anchors, crowded): the anchors of each document that others have too."""
     def start():
         stretches = Stretches()
 
         def apply(rows):
-            found = [(doc_id, version, anchor) for doc_id, version, text in zip(*rows.values())
+            found = [(doc_id, anchor) for doc_id, text in zip(*rows.values())
                      for anchor in {one for one, _, _ in stretches.read(text)[2]}]
-            return dict(zip(("doc_id", "version", "anchor"), zip(*found) if found else [[]] * 3))
+            return dict(zip(("doc_id", "anchor"), zip(*found) if found else [[]] * 2))
         return apply
 
-    anchors = map_batches(docs.select("doc_id", "version", "text"), start, "doc_id long, version long, anchor long")
+    anchors = map_batches(docs.select("doc_id", "text"), start, "doc_id long, anchor long")
     shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
                                             F.count("*").alias("n"))
               .where("first < last").select("anchor", (F.col("n") > crowd).alias("crowded")))
-    return anchors.join(shared, "anchor").groupBy("doc_id", "version").agg(
+    return anchors.join(shared, "anchor").groupBy("doc_id").agg(
         F.collect_list(F.when(~F.col("crowded"), F.col("anchor"))).alias("anchors"),
         F.collect_list(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded"))
 
 
 def stretch_rows(docs: DataFrame, anchored: DataFrame) -> DataFrame:
-    """(anchor, doc_id, version, at, stretch): the stretches around shared anchors.
+    """(anchor, doc_id, version, at, stretch): the stretches around shared anchors and where they start.
 
-    For a crowded anchor there is a row for each window instead, with the window's hash as
-    its anchor and no text.
+    For a crowded anchor there is a row for each different window instead, with the window's
+    hash as its anchor, all places where it starts and no text.
     """
     def start():
         stretches = Stretches()
@@ -198,20 +199,22 @@ def stretch_rows(docs: DataFrame, anchored: DataFrame) -> DataFrame:
         def apply(rows):
             found = []
             for doc_id, version, text, anchors, crowded in zip(*rows.values()):
+                places = defaultdict(list)
                 words, hashes, parts = stretches.read(text)
                 anchors, crowded = set(anchors), set(crowded)
                 windows = gram_hashes(hashes, WINDOW).view(np.int64) if crowded else None
                 for anchor, first, end in parts:
                     if anchor in anchors:
-                        found.append((anchor, doc_id, version, first, b" ".join(words[first:end + WINDOW - 1])))
+                        found.append((anchor, doc_id, version, [first], b" ".join(words[first:end + WINDOW - 1])))
                     elif anchor in crowded:
-                        found += [(window, doc_id, version, first + more, None)
-                                  for more, window in enumerate(windows[first:end].tolist())]
+                        for at, window in enumerate(windows[first:end].tolist(), first):
+                            places[window].append(at)
+                found += [(window, doc_id, version, starts, None) for window, starts in places.items()]
             return dict(zip(("anchor", "doc_id", "version", "at", "stretch"), zip(*found) if found else [[]] * 5))
         return apply
 
-    return map_batches(docs.join(anchored, ["doc_id", "version"]).select("doc_id", "version", "text", "anchors", "crowded"),
-                       start, "anchor long, doc_id long, version long, at int, stretch binary")
+    return map_batches(docs.join(anchored, "doc_id").select("doc_id", "version", "text", "anchors", "crowded"),
+                       start, "anchor long, doc_id long, version long, at array<int>, stretch binary")
 
 
 def repeated_spans(stretches: DataFrame) -> DataFrame:
@@ -223,7 +226,7 @@ def repeated_spans(stretches: DataFrame) -> DataFrame:
             for one, doc_id, version, at, text in zip(*(column.to_pylist() for column in batch.columns)):
                 if one != anchor:
                     anchor, shard = one, Shard()
-                found += [(doc_id, version, at + start, at + end) for start, end in shard.repeated(doc_id, text)]
+                found += [(doc_id, version, at[0] + start, at[0] + end) for start, end in shard.repeated(doc_id, text)]
             columns = zip(*found) if found else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
                 columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))], names=["doc_id", "version", "start", "end"])
@@ -234,7 +237,7 @@ def repeated_spans(stretches: DataFrame) -> DataFrame:
     windows = stretches.where("stretch is null").drop("stretch")
     first = windows.groupBy("anchor").agg(F.min("doc_id").alias("first"))
     by_hash = windows.join(first, "anchor").where("doc_id > first").select(
-        "doc_id", "version", F.col("at").alias("start"), (F.col("at") + WINDOW).alias("end"))
+        "doc_id", "version", F.explode("at").alias("start")).withColumn("end", F.col("start") + WINDOW)
     return by_shard.union(by_hash)
 
 
