@@ -26,12 +26,12 @@ DEFAULT_YEAR = 2022
 # fraction and exponent and an optional d/f suffix; control characters and spaces around it are
 # ignored. Hexadecimal literals and Spark's extra spellings (inf, nan) are not prices.
 _PRICE_PATTERN = (
-    r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)[\x00-\x20]*$"
+    r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)[\x00-\x20]*\z"
 )
 # An integer status: optional sign and ASCII digits, leading zeros allowed.
-_STATUS_PATTERN = r"^[+-]?[0-9]+$"
+_STATUS_PATTERN = r"^[+-]?[0-9]+\z"
 # A sale date, dd-MM-yyyy with a two-digit day 01-31 and a two-digit month 01-12.
-_DATE_PATTERN = r"^(0[1-9]|[12][0-9]|3[01])-(0[1-9]|1[0-2])-[0-9]{4}$"
+_DATE_PATTERN = r"^(0[1-9]|[12][0-9]|3[01])-(0[1-9]|1[0-2])-[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -37,7 +37,8 @@ def sum_by_city(prices: DataFrame, scale: int | None = None) -> DataFrame:
     By default prices are summed as doubles: NaN in a city makes its total NaN,
     and the last digits may depend on how rows are partitioned. With `scale=n`
     each price is rounded to n decimals and summed exactly as a decimal, which
-    makes totals reproducible but cannot represent NaN or infinity.
+    makes totals reproducible. A price that no decimal of 28 digits holds, such as
+    NaN or infinity, then fails the job.
     """
     price = F.col("price")
     if scale is None:
@@ -45,5 +46,7 @@ def sum_by_city(prices: DataFrame, scale: int | None = None) -> DataFrame:
     else:
         if not 0 <= scale <= 18:
             raise ValueError(f"scale must lie in 0..18, got {scale}")
-        total = F.sum(price.cast(f"decimal(18,{scale})")).cast("double")
+        exact = price.try_cast(f"decimal(28,{scale})")
+        refused = F.raise_error(F.concat(F.lit("price without an exact decimal: "), price.cast("string")))
+        total = F.sum(F.when(price.isNull() | exact.isNotNull(), exact).otherwise(refused)).cast("double")
     return prices.groupBy("city").agg(total.alias("total_sales"))

@@ -43,7 +43,7 @@ YEAR_JOB = "sales-by-city-year"
 LOG_JOB = "logs-analyser"
 
 # The year argument: an integer with optional sign, surrounding white space (as trimmed by Java) allowed.
-_YEAR_ARG_PATTERN = r"^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*$"
+_YEAR_ARG_PATTERN = r"^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*\z"
 
 # Largest number of distinct run addresses looked up through a broadcast copy; one short string each.
 MAX_BROADCAST_ADDRESSES = 200_000

@@ -59,12 +59,13 @@ def sales_table(lines: DataFrame) -> DataFrame:
     Each column fails the job when it is read on a line where it cannot be
     read, and only then: Spark prunes the columns a job does not use and
     evaluates a column after the filters below it, so a report that never
-    reads the date never fails on a bad date. Nothing may be cached between
-    this and the filters, which would read every column.
+    reads the date never fails on a bad date. Filters above cannot pass the
+    `computed_once` step, so lines that were filtered out before are never read.
+    Nothing may be cached between this and the filters, which would read every column.
     """
     tokens = F.col("_tokens")
     size = F.size(tokens)
-    parsed = lines.select("path", "line_no", "line", sales_tokens("line").alias("_tokens"))
+    parsed = computed_once(lines.select("path", "line_no", "line", sales_tokens("line").alias("_tokens")))
     date = sale_date(token(tokens, 0))
     price = java_double(token(tokens, 3))
     return parsed.select(

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from linetally.functions.parsing import is_under, is_visible_file
 from linetally.session import checkpoint_dir
 
+# Spark cuts files by the number of cores unless this setting fixes the least number of partitions.
+SPLIT_LAYOUT = "spark.sql.files.minPartitionNum"
+
 LINE_COLUMNS = ("path", "line_no", "line")
 
 # Largest number of file splits whose line offsets are broadcast when numbering lines of text
@@ -56,6 +59,10 @@ def read_lines(spark: SparkSession, location: str, line_numbers: bool = True) ->
     file never lands in one task, and the offsets are broadcast only when
     their counted size is small. Pass `line_numbers=False` when only the text
     matters; line_no is then null and nothing runs here.
+
+    Both passes must cut the files alike, also when executors come or go between
+    them. The first call therefore fixes `spark.sql.files.minPartitionNum` for the
+    session where it is unset; should the splits differ all the same, the job fails.
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(location).select(
         F.col("_metadata.file_path").alias("path"),
@@ -63,8 +70,11 @@ def read_lines(spark: SparkSession, location: str, line_numbers: bool = True) ->
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
+    raw = visible_lines(raw)
     if not line_numbers:
         return raw.select("path", F.lit(None).cast("bigint").alias("line_no"), "line")
+    if spark.conf.get(SPLIT_LAYOUT, None) is None:
+        spark.conf.set(SPLIT_LAYOUT, spark.sparkContext.defaultParallelism)
 
     # Rows of one split are contiguous in one scan partition, so their ids are consecutive.
     splits = raw.groupBy("path", "_split").agg(
@@ -76,13 +86,18 @@ def read_lines(spark: SparkSession, location: str, line_numbers: bool = True) ->
         "path",
         "_split",
         "_first_row",
+        "_lines",
         F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_lines_before"),
     ).checkpoint(eager=True)
     if offsets.count() <= MAX_BROADCAST_SPLITS:
         offsets = F.broadcast(offsets)
-    return raw.join(offsets, ["path", "_split"]).select(
+    position = F.col("_row") - F.col("_first_row")
+    same_split = (position >= 0) & (position < F.col("_lines"))
+    return raw.join(offsets, ["path", "_split"], "left").select(
         "path",
-        (F.col("_row") - F.col("_first_row") + F.col("_lines_before") + 1).alias("line_no"),
+        F.when(same_split, position + F.col("_lines_before") + 1)
+        .otherwise(F.raise_error(F.concat(F.lit("file splits changed while numbering lines of "), "path")))
+        .alias("line_no"),
         "line",
     )
 

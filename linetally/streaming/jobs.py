@@ -4,7 +4,8 @@ Each job is a Structured Streaming aggregation in update mode. After every
 micro-batch the keys whose totals changed are upserted into a totals table
 (see `linetally.streaming.upserts`), and the stream's checkpoint records the
 files already read and the aggregation state, so a restarted job resumes
-where it stopped without losing or double-counting a line. Arrival order and
+where it stopped without losing or double-counting a line. Streams for different
+years or addresses keep separate checkpoints under one root. Arrival order and
 batch boundaries do not change the final totals.
 
 No watermark is set: a late line (filed days after its timestamp, or a sale
@@ -15,6 +16,7 @@ one row per city, year or address, which stays small.
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,8 +103,8 @@ def sales_by_city_for_year_stream(
     totals = counted.groupBy("city").agg(F.sum("price").alias("total_sales"))
     skipped = sales_quarantine(lines, year=year)
     return [
-        _start_totals(totals, table, checkpoint, "sales_by_city_for_year_totals", trigger),
-        _start_quarantine(skipped, quarantine, checkpoint, "sales_by_city_for_year_quarantine", trigger),
+        _start_totals(totals, table, checkpoint, f"sales_by_city_for_{int(year)}_totals", trigger),
+        _start_quarantine(skipped, quarantine, checkpoint, f"sales_by_city_for_{int(year)}_quarantine", trigger),
     ]
 
 
@@ -179,7 +181,7 @@ def request_report_stream(
             )
         ).alias("row")
     ).select("row.metric", "row.requests")
-    return _start_totals(report, table, checkpoint, "request_report_totals", trigger)
+    return _start_totals(report, table, checkpoint, f"request_report_{quote(ip, safe='')}_totals", trigger)
 
 
 def current_request_report(spark: SparkSession, table: str) -> DataFrame:

@@ -18,8 +18,12 @@ SALE_RECORD_SCHEMA = (
 )
 
 
+# Spark ignores files older than this compared with the newest one it has seen; late files must count too.
+MAX_FILE_AGE = "36500d"
+
+
 def _reader(spark: SparkSession, max_files_per_trigger: int | None):
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader
@@ -34,11 +38,11 @@ def line_table_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
 def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving text files as (path, line_no, line) rows; line_no is null in a stream."""
     raw = _reader(spark, max_files_per_trigger).option("recursiveFileLookup", "true").text(folder)
-    return raw.select(
+    return visible_lines(raw.select(
         F.col("_metadata.file_path").alias("path"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("value").alias("line"),
-    )
+    ))
 
 
 def sale_record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -36,8 +36,8 @@ def current_rows(spark: SparkSession, table: str, keys: Sequence[str], schema: s
     """
     try:
         log = spark.read.parquet(table)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in (*keys, BATCH_COLUMN)]

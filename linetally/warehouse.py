@@ -8,8 +8,9 @@ The folder holds one parquet table per name:
 * `job_runs`: recorded report invocations.
 
 Every query reads the visible files only (names not starting with '.' or
-'_') and returns a lazy DataFrame; nothing runs until it is written or
-collected. Parameters default to the year and address the reports are
+'_') and returns a DataFrame. Most run nothing until it is written or collected; the
+replays of recorded runs and the numbered report save intermediate results
+when they are called. Parameters default to the year and address the reports are
 usually run for.
 """
 
@@ -22,7 +23,7 @@ from linetally.functions.parsing import DEFAULT_YEAR, computed_once
 from linetally.operators.logs import count_by_ip, requests_from, successful_requests, total_requests
 from linetally.operators.reports import order_report, stack_metrics, with_positions
 from linetally.operators.sales import city_prices, sales_in_year, sum_by_city
-from linetally.plans import logs, records, runs, sales
+from linetally.plans import logs, products, records, runs, sales, traffic
 from linetally.sources.lines import line_table, visible_lines
 from linetally.sources.records import job_runs, sale_records
 
@@ -255,3 +256,36 @@ def access_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_quarantine(spark: SparkSession, tables_dir: str, ip: str = DEFAULT_ADDRESS) -> DataFrame:
     """The lines of one address whose status cannot be read."""
     return logs.request_quarantine(access_lines(spark, tables_dir), ip)
+
+
+# ---------------------------------------------------------------- traffic and products
+
+
+def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each address's requests grouped into visits with no pause above half an hour."""
+    return traffic.client_sessions(access_lines(spark, tables_dir))
+
+
+def traffic_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, clients, successes and server errors of every hour."""
+    return traffic.traffic_by_hour(access_lines(spark, tables_dir))
+
+
+def failures_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every url that answered with an error, with how often, to how many clients and when last."""
+    return traffic.failures_by_url(access_lines(spark, tables_dir))
+
+
+def top_products_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products that bring in most in each city."""
+    return products.top_products_by_city(sales_lines(spark, tables_dir))
+
+
+def reconcile_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filed against exported sales of each city and year."""
+    return products.reconcile_sales(sales_lines(spark, tables_dir), sale_record_rows(spark, tables_dir))
+
+
+def deduplicate_sale_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The point-of-sale export with repeated exports removed."""
+    return products.deduplicate_sale_records(sale_record_rows(spark, tables_dir))
