@@ -70,7 +70,12 @@ def table_entries(distinct: DataFrame) -> DataFrame:
 
 
 def near_pairs(places: np.ndarray, prints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of fingerprints at the same place that differ in at most `max_distance` bits; places are sorted."""
+    """Pairs of fingerprints at the same place that differ in at most `max_distance` bits; places are sorted.
+
+    Fingerprints with near halves meet at several places; the pair is given at the smallest only.
+    """
+    shifts = (places >> 32 << 5).astype(np.uint64)
+    halves, values = prints >> shifts & np.uint64(0xFFFFFFFF), (places & 0xFFFFFFFF).astype(np.uint64)
     left, right = [], []
     first = np.arange(len(places))
     for apart in range(1, len(places)):
@@ -78,7 +83,11 @@ def near_pairs(places: np.ndarray, prints: np.ndarray, max_distance: int) -> tup
         first = first[places[first] == places[first + apart]]
         if not len(first):
             break
-        close = first[np.bitwise_count(prints[first] ^ prints[first + apart]) <= max_distance]
+        differing = halves[first] ^ halves[first + apart]
+        lowest = differing & (~differing + np.uint64(1))
+        meeting = np.minimum(halves[first] ^ lowest, halves[first + apart] ^ lowest)
+        close = first[(np.bitwise_count(prints[first] ^ prints[first + apart]) <= max_distance)
+                      & (meeting == values[first])]
         left.append(prints[close])
         right.append(prints[close + apart])
     return (np.concatenate(left), np.concatenate(right)) if left else (prints[:0], prints[:0])
