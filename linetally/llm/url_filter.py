@@ -1,8 +1,8 @@
 """URL verdicts: host and path rules first, then a logistic regression on character n-grams.
 
-The regression learns from a small table of labelled URLs. Where none was
-labelled by hand, the URLs that the rules decide serve as that table, so the
-model carries the rules' taste over to hosts and paths that no rule names.
+The regression learns from a small table of labelled URLs. A hand-labelled one comes
+with this module; it tells advertising, tracking, adult, gambling and piracy hosts
+from ordinary ones, so that hosts with similar names are judged alike.
 """
 
 from __future__ import annotations
@@ -25,6 +25,31 @@ RULES = (
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 )
+# Probability from which the model blocks a URL; below it there is too little to go by.
+BLOCK_FROM = 0.8
+
+# Hand-labelled hosts, all invented. Each stands for one URL in every section of LABELLED_PATHS.
+BLOCKED_HOSTS = """
+    ads.example.org ads-network.example.com adserver.sample.net www.adclick.org banner-ads.example.net m.ads-pop.org
+    track.example.net tracker.sample.com click-track.example.com www.trackpixel.net
+    adult.example.com adult-video.example.org www.adultchat.net m.adult-cam.com xxx.example.net www.sex-x.org porn.sample.com
+    casino.example.org online-casino.net www.casinobet.com bet-poker.example.net free-spins.sample.org
+    warez.example.net torrent.sample.com www.crackz.org spam.example.org cheap-pills.example.com www.pills-x.net
+""".split()
+ALLOWED_HOSTS = """
+    www.example.org example.com blog.example.net m.example.com news.example.org www.sample.net sample.com blog.sample.org
+    library.example.net museum.sample.org www.cityschool.com garden.example.com recipes.sample.net m.weather.org
+    www.history.example.net science.example.org blog.travel.com music.sample.org www.theatre.net health.example.com
+    docs.sample.com wiki.example.org m.sports.example.net www.university.org shop.example.com books.sample.net
+    www.radio.example.com maps.example.org
+""".split()
+LABELLED_PATHS = "/", "/en/12", "/de/345.html", "/es/67/", "/fr/890"
+
+
+def hand_labelled(spark: SparkSession) -> DataFrame:
+    """(url, blocked) of the hand-labelled hosts."""
+    return spark.createDataFrame([(f"https://{host}{path}", blocked) for blocked, hosts in enumerate((ALLOWED_HOSTS, BLOCKED_HOSTS))
+                                  for host in hosts for path in LABELLED_PATHS], "url string, blocked int")
 
 
 def url_host(url: Column) -> Column:
@@ -68,7 +93,8 @@ def train_url_model(labelled: DataFrame, buckets: int = 1 << 14) -> PipelineMode
     rows = labelled.select(character_ngrams(F.col("host"), F.col("path")).alias("ngrams"), "blocked")
     return Pipeline(stages=[
         HashingTF(inputCol="ngrams", outputCol="ngram_counts", numFeatures=buckets, binary=True),
-        LogisticRegression(featuresCol="ngram_counts", labelCol="blocked", regParam=0.01, maxIter=30),
+        LogisticRegression(featuresCol="ngram_counts", labelCol="blocked", regParam=0.01, maxIter=30,
+                           threshold=BLOCK_FROM),
     ]).fit(rows.where(F.col("blocked").isNotNull()))
 
 
@@ -77,20 +103,17 @@ def judge_urls(pages: DataFrame, rules=RULES, labelled: DataFrame | None = None,
     """(page_id, host, path, rule, verdict) of every row of `pages` (page_id, url).
 
     `verdict` is the longest fitting rule's, else the model's. The model learns
-    from `labelled` (url, blocked), by default from URLs that a rule decides; at
-    most `max_labelled` distinct ones, a fixed pseudo-random choice. Without labels of
+    from `labelled` (url, blocked), by default from the hand-labelled hosts; at most
+    `max_labelled` distinct ones, a fixed pseudo-random choice. Without labels of
     both kinds, URLs that no rule fits are allowed. A null url, or one without
     `://`, has an empty host and path and is judged like any other. Repeated rows
     each give a row; other columns are not read.
     """
     parts = (pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
              .withColumn("decided", matching_rule(F.col("host"), F.col("path"), rules)))
-    if labelled is None:
-        examples = parts.where("decided is not null").select(
-            "host", "path", (F.col("decided.verdict") == "block").cast("double").alias("blocked"))
-    else:
-        examples = labelled.select(url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
-                                   F.col("blocked").cast("double").alias("blocked"))
+    labelled = hand_labelled(pages.sparkSession) if labelled is None else labelled
+    examples = labelled.select(url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
+                               F.col("blocked").cast("double").alias("blocked"))
     examples = examples.distinct().orderBy(F.xxhash64("host", "path"), "host", "path", "blocked").limit(max_labelled)
     model = train_url_model(examples)
     if model is None:
