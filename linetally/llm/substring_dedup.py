@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from linetally.llm.batches import Remembered, map_batches, read_table
 
 WINDOW = 50
-GRAM = 25
-CROWD = 1_000
+GRAM = 12
+CROWD = 5_000
 STRETCH = 64  # most windows in one stretch
 
 
