@@ -16,6 +16,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,15 +131,13 @@ class Encoder:
         self.model, self.known = model, {}
 
     def encode(self, texts: Iterable[str | None]) -> list[list[int]]:
-        return [self._encode(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
-
-    def _encode(self, marked: str) -> list[int]:
-        words = self.WORD.findall(marked)
-        new = set(words).difference(self.known)
+        split = [self.WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
+        words = set(chain.from_iterable(split))
+        new = words.difference(self.known)
         if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, set(words)
+            self.known, new = {}, words
         self.known.update(self.model.encode_words(new))
-        return [number for word in words for number in self.known[word]]
+        return [[number for word in text for number in self.known[word]] for text in split]
 
 
 @lru_cache(maxsize=1)
