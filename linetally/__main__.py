@@ -62,7 +62,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     if args.status_index < 0:
         parser.error("--status-index must be 0 or more")
     if args.job.startswith("replay-") and not (args.runs and args.outcomes):
-        parser.error(f"{args.job} needs --runs and --outcomes; <out> is the folder for the run reports")
+        parser.error(f"{args.job} needs --runs and --outcomes; the runs' output folders are made below <out>")
     if args.job in NEEDS_ARG and args.arg is None:
         parser.error(f"{args.job} needs a third argument")
     if args.job in NEEDS_QUARANTINE and not args.quarantine:

@@ -25,6 +25,8 @@ reports, an unreadable status of the address for the log report).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,7 @@ from linetally.functions.parsing import (
 )
 from linetally.plans.sales import sales_fields
 from linetally.session import saved
+from linetally.sources.folders import absolute_path, finish_report, remove_folder, require_new
 
 CITY_JOB = "sales-by-city"
 YEAR_JOB = "sales-by-city-year"
@@ -54,13 +57,15 @@ OUTCOME_COLUMNS = ("run_id", "job", "input_path", "output_path", "arg", "succeed
 def with_output_taken(runs: DataFrame, all_runs: DataFrame) -> DataFrame:
     """Adds `output_taken`: some run of any job was submitted earlier with the same output folder.
 
-    The first submission time per folder is an aggregate joined back, not a
-    window, so a folder reused by many runs never piles into one task.
+    Of runs submitted at the same time, the one with the smaller run_id came first. The
+    first run per folder is an aggregate joined back, not a window, so a folder
+    reused by many runs never piles into one task.
     """
-    first = all_runs.groupBy("output_path").agg(F.min("submitted_at").alias("_first_submitted"))
+    submission = F.struct("submitted_at", "run_id")
+    first = all_runs.groupBy("output_path").agg(F.min(submission).alias("_first"))
     return runs.join(first, "output_path", "left").withColumn(
-        "output_taken", F.coalesce(F.col("submitted_at") > F.col("_first_submitted"), F.lit(False))
-    ).drop("_first_submitted")
+        "output_taken", F.coalesce(submission > F.col("_first"), F.lit(False))
+    ).drop("_first")
 
 
 def _outcome(reason: Column) -> list[Column]:
@@ -228,14 +233,25 @@ def logs_runs_report(runs: DataFrame, lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- writing the replayed reports
 
 
-def write_run_reports(report: DataFrame, key: str, location: str) -> None:
-    """Writes each run's report as sorted key<TAB>value lines into `<location>/run_id=<id>/`.
+def write_run_reports(report: DataFrame, outcomes: DataFrame, key: str, location: str) -> None:
+    """Writes each successful run's report as sorted key<TAB>value lines into its own output folder.
+
+    The recorded output folders are placed below `location`, absolute ones too, so a
+    replay leaves the reports of the original runs alone. None of them may exist yet.
+    Each gets a `_SUCCESS` marker, also when its report is empty.
 
-    One distributed write produces every run's folder; a run whose report is
-    empty gets no folder. The outcomes table maps each run_id to the output
-    folder it asked for.
+    One distributed, sorted write makes all reports, and a large one is spread over several
+    files; the driver then only moves files, one run after the other.
     """
-    body = [c for c in report.columns if c != "run_id"]
-    ordered = report.repartition("run_id").sortWithinPartitions("run_id", key)
-    text = F.concat_ws("\t", *[F.col(c).cast("string") for c in body]).alias("value")
-    ordered.select("run_id", text).write.mode("errorifexists").partitionBy("run_id").text(location)
+    spark, root = report.sparkSession, location.rstrip("/")
+    below_root = F.regexp_replace(absolute_path("output_path", ""), "^/", "").alias("folder")
+    succeeded = outcomes.where("succeeded").select("run_id", below_root)
+    for run in succeeded.toLocalIterator():
+        require_new(spark, f"{root}/{run.folder}")
+    written = f"{root}/_replay-{uuid.uuid4().hex}"
+    body = [F.col(c).cast("string") for c in report.columns if c != "run_id"]
+    lines = report.orderBy("run_id", key).select("run_id", F.concat_ws("\t", *body).alias("value"))
+    lines.write.partitionBy("run_id").text(written)
+    for run in succeeded.toLocalIterator():
+        finish_report(spark, f"{written}/run_id={run.run_id}", f"{root}/{run.folder}")
+    remove_folder(spark, written)

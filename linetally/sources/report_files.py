@@ -19,25 +19,16 @@ def report_lines(report: DataFrame) -> DataFrame:
     return report.select(F.concat_ws("\t", *[F.col(c).cast("string") for c in report.columns]).alias("value"))
 
 
-def write_report(
-    report: DataFrame, location: str, key: str | Sequence[str] | None = None, single_file: bool = True
-) -> None:
+def write_report(report: DataFrame, location: str, key: str | Sequence[str] | None = None) -> None:
     """Writes `report` as sorted key<TAB>value lines into the new folder `location`.
 
-    `key` names the sort column or columns, the first column by default.
-
-    Fails when the folder already exists. City and log reports have one row per
-    city or per metric, so by default they go to one file. Reports that grow
-    with the data (one row per client address) should pass
-    `single_file=False`: a range-partitioned sort then writes several part
-    files whose names follow the key order.
+    `key` names the sort column or columns, the first column by default. Fails when
+    the folder already exists. The rows are sorted by range and written in parallel: the
+    names of the part files follow the key order, and adaptive execution writes a
+    small report to one file.
     """
     keys = [key] if isinstance(key, str) else list(key or report.columns[:1])
-    if single_file:
-        ordered = report.repartition(1).sortWithinPartitions(*keys)
-    else:
-        ordered = report.orderBy(*keys)
-    report_lines(ordered).write.mode("errorifexists").text(location)
+    report_lines(report.orderBy(*keys)).write.mode("errorifexists").text(location)
 
 
 def read_report(spark: SparkSession, location: str, columns: Sequence[str], types: Sequence[str]) -> DataFrame:

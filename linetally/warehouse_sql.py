@@ -181,7 +181,8 @@ SELECT path, line_no, line, status FROM access_fields WHERE has_sep AND addr = '
 # ---------------------------------------------------------------- recorded runs (brute force: every run joined to its lines)
 
 _RUN_FIRST_OUTPUT = (
-    "(SELECT min(o.submitted_at) FROM job_runs o WHERE o.output_path = r.output_path) < r.submitted_at"
+    "EXISTS (SELECT 1 FROM job_runs o WHERE o.output_path = r.output_path"
+    " AND (o.submitted_at < r.submitted_at OR (o.submitted_at = r.submitted_at AND o.run_id < r.run_id)))"
 )
 
 SALES_RUNS_REPORT_SQL = SALES_FIELDS_SQL + rf"""

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from linetally.__main__ import main, parse_args
+from linetally.sources.folders import absolute_path
 
 
 def write_text(path: str, lines: list[str]) -> None:
@@ -96,8 +97,38 @@ def test_run_replay(spark, files, data_root):
     ]
     assert main(argv) == 0
     succeeded = {r.run_id for r in spark.read.parquet(outcomes).collect() if r.succeeded}
-    written = {int(n.split("=")[1]) for n in os.listdir(reports) if n.startswith("run_id=")}
-    assert written and written <= succeeded
+    marked = [folder for folder, _, names in os.walk(reports) if "_SUCCESS" in names]
+    assert succeeded and len(marked) == len(succeeded)
+
+
+def test_run_replay_over_text_files(spark, files):
+    there = os.path.join(files, "s", "store-1", "2022.txt")
+    recorded = os.path.join(files, "recorded")
+    spark.createDataFrame(
+        [(1, "sales-by-city", os.path.join(files, "s") + "/", "/out/all", None),
+         (2, "sales-by-city-year", f"file://{there}", "out/year", "2022"),
+         (3, "sales-by-city", os.path.join(files, "b"), "out/bad", None)],
+        "run_id bigint, job string, input_path string, output_path string, arg string",
+    ).selectExpr("*", "timestamp'2025-01-01' AS submitted_at").write.parquet(recorded)
+    outcomes, reports = os.path.join(files, "text-outcomes"), os.path.join(files, "text-reports")
+    assert main(["replay-sales-runs", files + "/[bs]", reports, "--runs", recorded, "--outcomes", outcomes]) == 0
+    assert {r.run_id: r.reason for r in spark.read.parquet(outcomes).collect()} == {1: None, 2: None, 3: "unreadable_line"}
+    assert report_text(os.path.join(reports, "out", "all")) == ["Rabat\t1456.0", "Tanger\t300.25"]
+    assert report_text(os.path.join(reports, "out", "year")) == ["Rabat\t1200.5", "Tanger\t300.25"]
+    assert sorted(os.listdir(os.path.join(reports, "out"))) == ["all", "year"]
+
+
+def test_an_existing_folder_stops_a_job_before_it_writes(spark, files):
+    out, bad = os.path.join(files, "taken"), os.path.join(files, "never-written")
+    os.makedirs(out)
+    assert main(["sales-by-city-validated", os.path.join(files, "b"), out, "--quarantine", bad]) == 1
+    assert not os.path.exists(bad)
+
+
+def test_paths_in_one_form(spark):
+    forms = ["a/b", "./a//b/", "/r/a/./b", "file:///r/a/b", "file:/r/a/b", "hdfs://name:8020/r/a/b/."]
+    rows = spark.createDataFrame([(form,) for form in forms], "path string")
+    assert {r[0] for r in rows.select(absolute_path("path", "/r")).collect()} == {"/r/a/b"}
 
 
 def test_arguments_are_checked():
