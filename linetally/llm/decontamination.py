@@ -31,6 +31,8 @@ NUMBER = re.compile(r"[-+]?\d[\d.,:/]*")
 PLACEHOLDERS = "<number>", "<unit>", "<name>"
 # Flags in the low bits of a word's code; the high bits are its hash.
 IS_NUMBER, IS_UNIT, IS_CAPITAL, ENDS_SENTENCE, FLAGS = 1, 2, 4, 8, 15
+MULTIPLIER = 0x9E3779B97F4A7C15
+PLACEHOLDER_HASHES = np.array([0, *map(xxhash.xxh64_intdigest, PLACEHOLDERS)], np.uint64)
 # Hash values are looked up in a bitmap of this many bits, however large the benchmark is.
 BITMAP_BITS = 24
 
@@ -50,48 +52,73 @@ def code(word: bytes) -> int:
     return xxhash.xxh64_intdigest(core) & ~FLAGS | flags
 
 
+def power(exponent: int) -> np.uint64:
+    return np.uint64(pow(MULTIPLIER, exponent, 1 << 64))
+
+
+def runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each start of `size` values in a row, put together from the hashes of half as many."""
+    if size == 1 or len(hashes) < size:
+        return hashes if size == 1 else hashes[:0]
+    half = runs(hashes, size // 2)
+    total = half[:len(half) - size // 2] * power(size // 2) + half[size // 2:]
+    return total[:-1] * power(1) + hashes[size - 1:] if size % 2 else total
+
+
+def windows(hashes: np.ndarray, first_hashes: np.ndarray, size: int) -> np.ndarray:
+    """One signed hash for each start of `size` words, the first of which counts by its value in `first_hashes`."""
+    count = max(len(hashes) - size + 1, 0)
+    total = first_hashes[:count]
+    if size > 1 and count:
+        total = total * power(size - 1) + runs(hashes, size - 1)[1:]
+    return total.view(np.int64)
+
+
 class Templates:
     """Turns texts into template words and hashes their windows; it remembers the codes of words."""
 
     def __init__(self, sizes: list[int]):
         self.sizes, self.codes = sizes, Remembered(code)
 
-    def read(self, text: str | None) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """The words of a text, the hash of each one's template word and its placeholder (0 for none).
-
-        A capitalised word is a name unless it begins a sentence.
-        """
+    def read(self, text: str | None) -> tuple[list[bytes], np.ndarray]:
+        """The words of a text and their codes, without mere punctuation."""
         words = (text or "").encode().split()
         codes = np.fromiter(map(self.codes.__getitem__, words), np.uint64, len(words))
         if not codes.all():
             words = [word for word, known in zip(words, codes.tolist()) if known]
             codes = codes[codes != 0]
+        return words, codes
+
+    def readings(self, codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The placeholder of each word (0 for none) after the word before it, and as the first word of a window.
+
+        What stands before a window is unknown, so its first word is judged by itself.
+        A capitalised word is a name unless it begins a sentence or a window.
+        """
         flags = (codes & np.uint64(FLAGS)).astype(np.uint8)
         number = flags & IS_NUMBER > 0
-        kinds = number.astype(np.uint8)
+        alone = number.astype(np.uint8)
+        kinds = alone.copy()
         kinds[1:][(flags[1:] & IS_UNIT > 0) & number[:-1]] = 2
         kinds[1:][(flags[1:] & IS_CAPITAL > 0) & (flags[:-1] & ENDS_SENTENCE == 0) & (kinds[1:] == 0)] = 3
-        return words, np.where(kinds > 0, kinds.astype(np.uint64), codes & ~np.uint64(FLAGS)), kinds
-
-    def windows(self, hashes: np.ndarray, size: int) -> np.ndarray:
-        """One hash for each start of `size` template words, as a signed integer."""
-        count = len(hashes) - size + 1
-        total = np.full(max(count, 0), size, np.uint64)
-        for offset in range(size if count > 0 else 0):
-            total = (total ^ hashes[offset:offset + count]) * np.uint64(0x9E3779B97F4A7C15)
-            total ^= total >> np.uint64(32)
-        return total.view(np.int64)
+        return [(kinds, alone)]
 
     def found(self, text: str | None, wanted) -> list[tuple[int, int, list[str], list[str]]]:
         """(hash, position, template words, names) of the windows that `wanted` selects from their hashes."""
-        words, hashes, kinds = self.read(text)
-        return [(int(hashed[at]), int(at),
-                 [PLACEHOLDERS[kind - 1] if kind else plain(word)
-                  for word, kind in zip(words[at:at + size], kinds[at:at + size].tolist())],
-                 [plain(word) for word, kind in zip(words[at:at + size], kinds[at:at + size].tolist()) if kind == 3])
-                for size in self.sizes
-                for hashed in [self.windows(hashes, size)]
-                for at in np.flatnonzero(wanted(hashed))]
+        words, codes = self.read(text)
+        plain_hashes, found = codes & ~np.uint64(FLAGS), []
+        readings = [(kinds, alone, *(np.where(some > 0, PLACEHOLDER_HASHES[some], plain_hashes) for some in (kinds, alone)))
+                    for kinds, alone in self.readings(codes)]
+        for size in self.sizes:
+            for kinds, alone, hashes, first_hashes in readings:
+                hashed = windows(hashes, first_hashes, size)
+                for at in np.flatnonzero(wanted(hashed)).tolist():
+                    texts = [plain(word) for word in words[at:at + size]]
+                    types = [int(alone[at]), *kinds[at + 1:at + size].tolist()]
+                    found.append((int(hashed[at]), at,
+                                  [PLACEHOLDERS[kind - 1] if kind else word for word, kind in zip(texts, types)],
+                                  [word for word, kind in zip(texts, types) if kind == 3]))
+        return found
 
 
 WINDOW_COLUMNS = "window long, at int, words array<string>, names array<string>"
