@@ -1,14 +1,15 @@
 """Finding benchmark questions in documents, also with their numbers, names and units changed.
 
 Texts are turned into templates: numbers, names and units become typed placeholders.
-Windows of template words are joined by hash between benchmark and documents. What
-filled the placeholders is then compared: the same name in a question must be one
+Letter case is ignored, except where a capital may mark a name. Windows of template
+words are joined by hash between benchmark and documents. What filled the placeholders is then compared: the same name in a question must be one
 name in the document too, and different names different ones.
 """
 
 from __future__ import annotations
 
 import re
+from functools import cache
 
 import numpy as np
 import xxhash
@@ -44,14 +45,17 @@ def plain(word: bytes) -> str:
 
 def code(word: bytes) -> int:
     """Hash and flags of a word; 0 for mere punctuation."""
-    text, core = word.decode("utf-8", "replace"), plain(word)
+    text = word.decode("utf-8", "replace")
+    stripped = text.strip(OUTER)
+    core = stripped.lower()
     if not core and "%" not in text:
         return 0
     flags = IS_NUMBER * bool(NUMBER.fullmatch(core)) | IS_UNIT * (core in UNITS)
-    flags |= IS_CAPITAL * text.strip(OUTER)[:1].isupper() | ENDS_SENTENCE * text.rstrip("\"'”’)").endswith((".", "!", "?"))
+    flags |= IS_CAPITAL * stripped[:1].isupper() | ENDS_SENTENCE * text.rstrip("\"'”’)").endswith((".", "!", "?"))
     return xxhash.xxh64_intdigest(core) & ~FLAGS | flags
 
 
+@cache
 def power(exponent: int) -> np.uint64:
     return np.uint64(pow(MULTIPLIER, exponent, 1 << 64))
 
@@ -74,6 +78,14 @@ def windows(hashes: np.ndarray, first_hashes: np.ndarray, size: int) -> np.ndarr
     return total.view(np.int64)
 
 
+def inside_sentence(flags: np.ndarray) -> np.ndarray:
+    """Which words are capitalised although no sentence begins with them."""
+    inner = flags & IS_CAPITAL > 0
+    inner[:1] = False
+    inner[1:] &= flags[:-1] & ENDS_SENTENCE == 0
+    return inner
+
+
 class Templates:
     """Turns texts into template words and hashes their windows; it remembers the codes of words."""
 
@@ -90,29 +102,54 @@ class Templates:
         return words, codes
 
     def readings(self, codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The placeholder of each word (0 for none) after the word before it, and as the first word of a window.
+        """Ways to read a text, each with more placeholders than the one before.
 
-        What stands before a window is unknown, so its first word is judged by itself.
-        A capitalised word is a name unless it begins a sentence or a window.
+        Each is the placeholder of every word (0 for none) after the word before it, and as the
+        first word of a window: what stands before a window is unknown, so that word is judged
+        by itself. No word is a placeholder at first, then numbers and units are, then also the
+        words capitalised inside a sentence, and last all capitalised words. Copies in other
+        letter case agree in the first two. Readings without a new placeholder are left out.
         """
         flags = (codes & np.uint64(FLAGS)).astype(np.uint8)
-        number = flags & IS_NUMBER > 0
-        alone = number.astype(np.uint8)
-        kinds = alone.copy()
-        kinds[1:][(flags[1:] & IS_UNIT > 0) & number[:-1]] = 2
-        kinds[1:][(flags[1:] & IS_CAPITAL > 0) & (flags[:-1] & ENDS_SENTENCE == 0) & (kinds[1:] == 0)] = 3
-        return [(kinds, alone)]
+        number, capital = flags & IS_NUMBER > 0, flags & IS_CAPITAL > 0
+        nothing = np.zeros(len(flags), np.uint8)
+        readings, kinds, alone = [(nothing, nothing)], nothing, nothing
+        if number.any():
+            kinds, alone = number.astype(np.uint8), number.astype(np.uint8)
+            kinds[1:][(flags[1:] & IS_UNIT > 0) & number[:-1]] = 2
+            readings.append((kinds, alone))
+        capital &= kinds == 0
+        inner = inside_sentence(flags) & capital
+        if inner.any():
+            readings.append((np.where(inner, 3, kinds), alone))
+        if capital.any():
+            readings.append((np.where(capital, 3, kinds), np.where(flags & IS_CAPITAL > 0, 3, alone)))
+        return readings
+
+    def inner_names(self, text: str | None) -> set[str]:
+        """The words that a text capitalises inside a sentence."""
+        words, codes = self.read(text)
+        inner = inside_sentence((codes & np.uint64(FLAGS)).astype(np.uint8))
+        return {plain(words[place]) for place in np.flatnonzero(inner).tolist()}
 
     def found(self, text: str | None, wanted) -> list[tuple[int, int, list[str], list[str]]]:
-        """(hash, position, template words, names) of the windows that `wanted` selects from their hashes."""
+        """(hash, position, template words, names) of the windows that `wanted` selects from their hashes.
+
+        A window that two readings turn into the same template is given once.
+        """
         words, codes = self.read(text)
         plain_hashes, found = codes & ~np.uint64(FLAGS), []
         readings = [(kinds, alone, *(np.where(some > 0, PLACEHOLDER_HASHES[some], plain_hashes) for some in (kinds, alone)))
                     for kinds, alone in self.readings(codes)]
         for size in self.sizes:
+            before = None
             for kinds, alone, hashes, first_hashes in readings:
                 hashed = windows(hashes, first_hashes, size)
-                for at in np.flatnonzero(wanted(hashed)).tolist():
+                chosen = wanted(hashed) > 0
+                if before is not None:
+                    chosen &= hashed != before
+                before = hashed
+                for at in np.flatnonzero(chosen).tolist():
                     texts = [plain(word) for word in words[at:at + size]]
                     types = [int(alone[at]), *kinds[at + 1:at + size].tolist()]
                     found.append((int(hashed[at]), at,
@@ -139,20 +176,27 @@ def found_windows(rows: DataFrame, sizes: list[int], select) -> DataFrame:
 
 
 def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """(item_id, size, WINDOW_COLUMNS) of every benchmark item; one shorter than `window` is a single window."""
+    """(item_id, size, openers, WINDOW_COLUMNS) of every benchmark item; one shorter than `window` is a single window.
+
+    `openers` are the names that the item capitalises only where sentences begin.
+    """
     def start():
         def apply(rows):
             found = []
             for key, text in zip(rows["item_id"], rows["text"]):
                 size = min(window, len(Templates([]).read(text)[0]))
                 if size >= SHORTEST_ITEM:
-                    found += [(key, size, *one) for one in Templates([size]).found(text, lambda hashes: hashes == hashes)]
-            return dict(zip(("item_id", "size", "window", "at", "words", "names"), zip(*found) if found else [[]] * 6))
+                    templates = Templates([size])
+                    inner = templates.inner_names(text)
+                    found += [(key, size, [name for name in one[-1] if name not in inner], *one)
+                              for one in templates.found(text, lambda hashes: hashes == hashes)]
+            return dict(zip(("item_id", "size", "openers", "window", "at", "words", "names"),
+                            zip(*found) if found else [[]] * 7))
         return apply
 
     literals = F.size(F.filter("words", lambda word: ~word.isin(*PLACEHOLDERS)))
     return map_batches(benchmark.select(F.col("item_id").cast("long"), "text"), start,
-                       f"item_id long, size int, {WINDOW_COLUMNS}").where(literals >= MIN_LITERALS)
+                       f"item_id long, size int, openers array<string>, {WINDOW_COLUMNS}").where(literals >= MIN_LITERALS)
 
 
 def bitmap(windows: DataFrame) -> np.ndarray:
@@ -172,12 +216,19 @@ def same_names(one: Column, other: Column) -> Column:
     return (pairs == F.size(F.array_distinct(one))) & (pairs == F.size(F.array_distinct(other)))
 
 
+def same_openers(names: Column, item_names: Column, openers: Column) -> Column:
+    """Whether the names that an item has only where sentences begin are unchanged: they may be words like `What`."""
+    pairs = F.arrays_zip(names.alias("one"), item_names.alias("other"))
+    return F.forall(pairs, lambda pair: (pair["one"] == pair["other"]) | ~F.array_contains(openers, pair["other"]))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """(doc_id, version, item_id, n_windows, first_word, last_word): documents that hold a benchmark item.
 
     `docs` has doc_id and text, `benchmark` item_id and text. A document holds an item when
     `window` template words in a row agree, or all of a shorter item, with names that map
-    one to one. Items under SHORTEST_ITEM words, and windows with fewer than MIN_LITERALS
+    one to one. A name that begins a sentence may differ if the item also capitalises it
+    inside one; other words there must be equal. Items under SHORTEST_ITEM words, and windows with fewer than MIN_LITERALS
     words that are no placeholders, prove nothing and are passed over. `version` is a hash of
     the document's text, which tells rows with the same or no doc_id apart; equal rows
     count once. Null texts hold nothing. Positions count words that are not mere punctuation.
@@ -192,9 +243,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
 
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"))
     found = found_windows(docs.select(key.alias("key"), "text"), sizes, known)
-    items = wanted.select("item_id", "window", F.col("words").alias("item_words"), F.col("names").alias("item_names"))
+    items = wanted.select("item_id", "window", F.col("words").alias("item_words"), F.col("names").alias("item_names"),
+                          "openers")
     return (found.join(items, "window")
-            .where((F.col("words") == F.col("item_words")) & same_names(F.col("names"), F.col("item_names")))
+            .where((F.col("words") == F.col("item_words")) & same_names(F.col("names"), F.col("item_names"))
+                   & same_openers(F.col("names"), F.col("item_names"), F.col("openers")))
             .groupBy("key", "item_id").agg(
                 F.count_distinct("at").alias("n_windows"), F.min("at").alias("first_word"),
                 F.max(F.col("at") + F.size("words") - 1).alias("last_word"))
