@@ -20,7 +20,8 @@ from linetally.llm.batches import Remembered, map_batches, read_table
 from linetally.session import saved
 
 WINDOW = 13
-SHORTEST_ITEM = 8
+# Shorter templates, and those with fewer words that are no placeholders, would fit unrelated texts.
+SHORTEST_TEMPLATE = 8
 MIN_LITERALS = 6
 # Units of measure, time and money; they become placeholders after a number.
 UNITS = frozenset("""
@@ -143,7 +144,7 @@ class Templates:
                     for kinds, alone in self.readings(codes)]
         for size in self.sizes:
             before = None
-            for kinds, alone, hashes, first_hashes in readings:
+            for kinds, alone, hashes, first_hashes in readings[:None if size >= SHORTEST_TEMPLATE else 1]:
                 hashed = windows(hashes, first_hashes, size)
                 chosen = wanted(hashed) > 0
                 if before is not None:
@@ -178,14 +179,15 @@ def found_windows(rows: DataFrame, sizes: list[int], select) -> DataFrame:
 def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """(item_id, size, openers, WINDOW_COLUMNS) of every benchmark item; one shorter than `window` is a single window.
 
-    `openers` are the names that the item capitalises only where sentences begin.
+    `openers` are the names that the item capitalises only where sentences begin. Of templates
+    with fewer than MIN_LITERALS words that are no placeholders, only the exact words are given.
     """
     def start():
         def apply(rows):
             found = []
             for key, text in zip(rows["item_id"], rows["text"]):
                 size = min(window, len(Templates([]).read(text)[0]))
-                if size >= SHORTEST_ITEM:
+                if size:
                     templates = Templates([size])
                     inner = templates.inner_names(text)
                     found += [(key, size, [name for name in one[-1] if name not in inner], *one)
@@ -196,7 +198,8 @@ def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
     literals = F.size(F.filter("words", lambda word: ~word.isin(*PLACEHOLDERS)))
     return map_batches(benchmark.select(F.col("item_id").cast("long"), "text"), start,
-                       f"item_id long, size int, openers array<string>, {WINDOW_COLUMNS}").where(literals >= MIN_LITERALS)
+                       f"item_id long, size int, openers array<string>, {WINDOW_COLUMNS}").where(
+        (literals >= MIN_LITERALS) | (literals == F.size("words")))
 
 
 def bitmap(windows: DataFrame) -> np.ndarray:
@@ -228,8 +231,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
     `docs` has doc_id and text, `benchmark` item_id and text. A document holds an item when
     `window` template words in a row agree, or all of a shorter item, with names that map
     one to one. A name that begins a sentence may differ if the item also capitalises it
-    inside one; other words there must be equal. Items under SHORTEST_ITEM words, and windows with fewer than MIN_LITERALS
-    words that are no placeholders, prove nothing and are passed over. `version` is a hash of
+    inside one; other words there must be equal. Items under SHORTEST_TEMPLATE words, and windows
+    with fewer than MIN_LITERALS words that are no placeholders, count only where all their words
+    are equal; so an item of one word is held by every document with that word. `version` is a hash of
     the document's text, which tells rows with the same or no doc_id apart; equal rows
     count once. Null texts hold nothing. Positions count words that are not mere punctuation.
     """
