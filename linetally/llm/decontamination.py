@@ -2,8 +2,8 @@
 
 Texts are turned into templates: numbers, names and units become typed placeholders.
 Letter case is ignored, except where a capital may mark a name. Windows of template
-words are joined by hash between benchmark and documents. What filled the placeholders is then compared: the same name in a question must be one
-name in the document too, and different names different ones.
+words are joined by hash between benchmark and documents. What filled the placeholders is then compared: the same name, number or unit in a question must be one
+in the document too, and different ones must differ there.
 """
 
 from __future__ import annotations
@@ -134,7 +134,7 @@ class Templates:
         return {plain(words[place]) for place in np.flatnonzero(inner).tolist()}
 
     def found(self, text: str | None, wanted) -> list[tuple[int, int, list[str], list[str]]]:
-        """(hash, position, template words, names) of the windows that `wanted` selects from their hashes.
+        """(hash, position, template words, plain words) of the windows that `wanted` selects from their hashes.
 
         A window that two readings turn into the same template is given once.
         """
@@ -154,12 +154,11 @@ class Templates:
                     texts = [plain(word) for word in words[at:at + size]]
                     types = [int(alone[at]), *kinds[at + 1:at + size].tolist()]
                     found.append((int(hashed[at]), at,
-                                  [PLACEHOLDERS[kind - 1] if kind else word for word, kind in zip(texts, types)],
-                                  [word for word, kind in zip(texts, types) if kind == 3]))
+                                  [PLACEHOLDERS[kind - 1] if kind else word for word, kind in zip(texts, types)], texts))
         return found
 
 
-WINDOW_COLUMNS = "window long, at int, words array<string>, names array<string>"
+WINDOW_COLUMNS = "window long, at int, words array<string>, texts array<string>"
 
 
 def found_windows(rows: DataFrame, sizes: list[int], select) -> DataFrame:
@@ -169,7 +168,7 @@ def found_windows(rows: DataFrame, sizes: list[int], select) -> DataFrame:
 
         def apply(rows):
             found = [(key, *one) for key, text in zip(rows["key"], rows["text"]) for one in templates.found(text, select)]
-            return dict(zip(("key", "window", "at", "words", "names"), zip(*found) if found else [[]] * 5))
+            return dict(zip(("key", "window", "at", "words", "texts"), zip(*found) if found else [[]] * 5))
         return apply
 
     return map_batches(rows.select("key", "text"), start,
@@ -190,9 +189,9 @@ def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
                 if size:
                     templates = Templates([size])
                     inner = templates.inner_names(text)
-                    found += [(key, size, [name for name in one[-1] if name not in inner], *one)
+                    found += [(key, size, [text for word, text in zip(*one[2:]) if word == "<name>" and text not in inner], *one)
                               for one in templates.found(text, lambda hashes: hashes == hashes)]
-            return dict(zip(("item_id", "size", "openers", "window", "at", "words", "names"),
+            return dict(zip(("item_id", "size", "openers", "window", "at", "words", "texts"),
                             zip(*found) if found else [[]] * 7))
         return apply
 
@@ -213,24 +212,27 @@ def bitmap(windows: DataFrame) -> np.ndarray:
     return bits
 
 
-def same_names(one: Column, other: Column) -> Column:
-    """Whether two equally long lists of names map one to one."""
-    pairs = F.size(F.array_distinct(F.arrays_zip(one.alias("one"), other.alias("other"))))
-    return (pairs == F.size(F.array_distinct(one))) & (pairs == F.size(F.array_distinct(other)))
+def same_fillers(words: Column, texts: Column, item_texts: Column) -> Column:
+    """Whether what fills the placeholders of equal template words maps one to one, for each type of placeholder."""
+    def distinct(*lists: Column) -> Column:
+        return F.size(F.array_distinct(F.arrays_zip(*lists)))
 
+    pairs = distinct(words, texts, item_texts)
+    return (pairs == distinct(words, texts)) & (pairs == distinct(words, item_texts))
 
-def same_openers(names: Column, item_names: Column, openers: Column) -> Column:
+
+def same_openers(texts: Column, item_texts: Column, openers: Column) -> Column:
     """Whether the names that an item has only where sentences begin are unchanged: they may be words like `What`."""
-    pairs = F.arrays_zip(names.alias("one"), item_names.alias("other"))
-    return F.forall(pairs, lambda pair: (pair["one"] == pair["other"]) | ~F.array_contains(openers, pair["other"]))
+    return F.forall(F.zip_with(texts, item_texts, lambda text, item_text:
+                               (text == item_text) | ~F.array_contains(openers, item_text)), lambda same: same)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """(doc_id, version, item_id, n_windows, first_word, last_word): documents that hold a benchmark item.
 
     `docs` has doc_id and text, `benchmark` item_id and text. A document holds an item when
-    `window` template words in a row agree, or all of a shorter item, with names that map
-    one to one. A name that begins a sentence may differ if the item also capitalises it
+    `window` template words in a row agree, or all of a shorter item, with names, numbers
+    and units that each map one to one. A name that begins a sentence may differ if the item also capitalises it
     inside one; other words there must be equal. Items under SHORTEST_TEMPLATE words, and windows
     with fewer than MIN_LITERALS words that are no placeholders, count only where all their words
     are equal; so an item of one word is held by every document with that word. `version` is a hash of
@@ -247,11 +249,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
 
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"))
     found = found_windows(docs.select(key.alias("key"), "text"), sizes, known)
-    items = wanted.select("item_id", "window", F.col("words").alias("item_words"), F.col("names").alias("item_names"),
+    items = wanted.select("item_id", "window", F.col("words").alias("item_words"), F.col("texts").alias("item_texts"),
                           "openers")
     return (found.join(items, "window")
-            .where((F.col("words") == F.col("item_words")) & same_names(F.col("names"), F.col("item_names"))
-                   & same_openers(F.col("names"), F.col("item_names"), F.col("openers")))
+            .where((F.col("words") == F.col("item_words")) & same_fillers(F.col("words"), F.col("texts"), F.col("item_texts"))
+                   & same_openers(F.col("texts"), F.col("item_texts"), F.col("openers")))
             .groupBy("key", "item_id").agg(
                 F.count_distinct("at").alias("n_windows"), F.min("at").alias("first_word"),
                 F.max(F.col("at") + F.size("words") - 1).alias("last_word"))
