@@ -1,8 +1,8 @@
 """URL verdicts: host and path rules first, then a logistic regression on character n-grams.
 
 The regression learns from a small table of labelled URLs. A hand-labelled one comes
-with this module; it tells advertising, tracking, adult, gambling and piracy hosts
-from ordinary ones, so that hosts with similar names are judged alike.
+with this module; it tells advertising, tracking, adult, gambling and piracy hosts and
+paths from ordinary ones, so that those with similar names are judged alike.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ RULES = (
 # Probability from which the model blocks a URL; below it there is too little to go by.
 BLOCK_FROM = 0.8
 
-# Hand-labelled hosts, all invented. Each stands for one URL in every section of LABELLED_PATHS.
+# Hand-labelled hosts and paths, all invented. A URL is blocked for its host or for its path.
 BLOCKED_HOSTS = """
     ads.example.org ads-network.example.com adserver.sample.net www.adclick.org banner-ads.example.net m.ads-pop.org
     track.example.net tracker.sample.com click-track.example.com www.trackpixel.net
@@ -43,13 +43,36 @@ ALLOWED_HOSTS = """
     docs.sample.com wiki.example.org m.sports.example.net www.university.org shop.example.com books.sample.net
     www.radio.example.com maps.example.org
 """.split()
-LABELLED_PATHS = "/", "/en/12", "/de/345.html", "/es/67/", "/fr/890"
+BLOCKED_PATHS = """
+    /ads/banner.gif /ads/click.js /ads/ /en/ads/top /adserver/click /banner-ads/top.js /track/pixel.gif /tracker/click
+    /adult/videos /en/adult/ /porn/video.html /porn /xxx/pictures /xxx/ /sex/chat /adult-cam/live
+    /casino/slots /online-casino/ /casino /en/casino/ /poker/bet /free-spins/ /betting/poker.html
+    /warez/download.zip /torrent/films /torrents/ /crack/serial.txt /spam/ /cheap-pills/order /pills/buy
+""".split()
+ALLOWED_PATHS = """
+    / /en/12 /de/345.html /es/67/ /fr/890 /en/8731 /en/409.html /de/2094 /es/5518.html /fr/3620 /about /contact.html
+    /news/2021/weather /en/news/34 /blog/garden/56 /blog /products/shoes/78.html /wiki/history /recipes/bread
+    /images/logo.gif /static/main.js /download/manual.zip /library/books/9 /videos/lesson/21 /pictures/museum /music/live
+    /shop/order /buy/tickets /films/43 /chat/help /school/science.html /health/advice/65 /address /uploads/87 /threads/ /heads/ /top/stories
+    /sports/tennis /travel/maps.txt /click/here
+""".split()
 
 
 def hand_labelled(spark: SparkSession) -> DataFrame:
-    """(url, blocked) of the hand-labelled hosts."""
-    return spark.createDataFrame([(f"https://{host}{path}", blocked) for blocked, hosts in enumerate((ALLOWED_HOSTS, BLOCKED_HOSTS))
-                                  for host in hosts for path in LABELLED_PATHS], "url string, blocked int")
+    """(url, blocked) of the hand-labelled hosts and paths.
+
+    Every allowed host comes with every allowed path. Blocked hosts and paths come with some
+    ordinary ones and with each other, so that most labelled URLs are allowed, as most URLs are.
+    """
+    def some(values: list[str], at: int, count: int) -> list[str]:
+        return [values[(5 * at + more) % len(values)] for more in range(count)]
+
+    allowed = [host + path for host in ALLOWED_HOSTS for path in ALLOWED_PATHS]
+    blocked = [host + path for at, host in enumerate(BLOCKED_HOSTS) for path in some(ALLOWED_PATHS, at, 8)]
+    blocked += [host + path for at, path in enumerate(BLOCKED_PATHS)
+                for host in some(ALLOWED_HOSTS, at, 12) + some(BLOCKED_HOSTS, at, 2)]
+    return spark.createDataFrame([(f"https://{url}", verdict) for verdict, urls in enumerate((allowed, blocked)) for url in urls],
+                                 "url string, blocked int")
 
 
 def url_host(url: Column) -> Column:
@@ -103,7 +126,7 @@ def judge_urls(pages: DataFrame, rules=RULES, labelled: DataFrame | None = None,
     """(page_id, host, path, rule, verdict) of every row of `pages` (page_id, url).
 
     `verdict` is the longest fitting rule's, else the model's. The model learns
-    from `labelled` (url, blocked), by default from the hand-labelled hosts; at most
+    from `labelled` (url, blocked), by default from the hand-labelled ones; at most
     `max_labelled` distinct ones, a fixed pseudo-random choice. Without labels of
     both kinds, URLs that no rule fits are allowed. A null url, or one without
     `://`, has an empty host and path and is judged like any other. Repeated rows
