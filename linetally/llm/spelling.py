@@ -2,8 +2,11 @@
 
 One edit changes at most one of two parts of a word that do not overlap. So each word
 gives two chunks, its first and its last half, and the word it is compared with gives its
-positional grams of that length. One of the chunks is among them, at most one place further
-left or right. Words that meet this way are then compared in full.
+positional grams of that length. One of the chunks is among them: the first half at the same
+place, or the last half moved by the difference in length, at most one place. Thousands of
+words can share a half. The half that holds the edit therefore gives two chunks in the same
+way, and words meet where both a half and one of these quarters agree. Words that meet are
+then compared in full.
 """
 
 from __future__ import annotations
@@ -33,34 +36,27 @@ def words(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
                             .otherwise(F.col("word")))
 
 
-def met(part: Column, at: Column) -> Column:
-    """Where equal parts of two words meet: a hash of the part and its place."""
-    return F.xxhash64(part, at)
+def meeting_places(length: Column) -> Column:
+    """Hashes of the pairs of a half and a quarter that a word shares with one of `length` characters, one edit away.
+
+    Parts before the edit count from the start of both words, parts after it from their end.
+    """
+    half, quarter = F.floor(length / 2).cast("int"), F.floor(length / 4).cast("int")
+    parts = ((half + quarter, F.lit(0)), (half, quarter), (quarter, half), (F.lit(0), half + quarter))
+    return F.array(*(F.xxhash64(F.left("word", before), F.right("word", after), F.lit(number))
+                     for number, (before, after) in enumerate(parts)))
 
 
 def near_words(counts: DataFrame) -> DataFrame:
     """(word, n, other, other_n): pairs of words of `counts` (word, n) exactly one edit apart, both ways round.
 
-    Of the positional grams, those that no chunk can meet are left out; so a word gives a few
-    rows, however long it is.
+    A word gives four rows for its own chunks and at most twelve for its grams, however long it is.
     """
     length = F.length("word")
-
-    def grams(size: Column, places: Column) -> Column:
-        return F.transform(places, lambda at: met(F.substr("word", at + 1, size), at))
-
-    half = F.floor(length / 2).cast("int")
-    chunks = F.flatten(F.array(*(
-        F.transform(F.array(*(F.lit(shift) for shift in (-1, 0, 1))),
-                    lambda shift: met(F.substr("word", start + 1, half), start + shift))
-        for start in (F.lit(0), length - half))))
-    positional = F.array_distinct(F.flatten(F.array(*(
-        grams(size, F.filter(F.array(F.lit(0), F.lit(1), *(length + more - size + shift for shift in (-1, 0, 1))),
-                             lambda at: (at >= 0) & (at <= length - size)))
-        for more in (-1, 0, 1) for size in [F.floor((length + more) / 2).cast("int")]))))
-    one = counts.select("word", "n", F.explode(F.array_distinct(chunks)).alias("met"))
-    other = counts.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.explode(positional).alias("met"))
-    return one.join(other, "met").where(
+    grams = F.array_distinct(F.concat(*(meeting_places(length + more) for more in (-1, 0, 1))))
+    one = counts.select("word", "n", F.explode(meeting_places(length)).alias("place"))
+    other = counts.select(F.explode(grams).alias("place"), F.col("word").alias("other"), F.col("n").alias("other_n"))
+    return one.join(other, "place").where(
         (F.abs(length - F.length("other")) <= 1) & (F.levenshtein("word", "other", 1) == 1)
     ).select("word", "n", "other", "other_n").distinct()
 
