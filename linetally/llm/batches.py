@@ -34,7 +34,7 @@ def values(column: pa.Array) -> list:
 
 def map_batches(rows: DataFrame, start: Callable[[], Callable[[dict[str, list]], dict[str, list]]],
                 schema: str) -> DataFrame:
-    """Applies a function over columns to `rows`, ROWS_AT_ONCE or fewer at a time.
+    """Applies a function over columns to `rows`, ROWS_AT_ONCE or fewer at a time; it returns lists or Arrow arrays.
 
     `start` runs once in each task and returns that function, so a model or a
     cache is set up once and lives as long as its task. Spark's batches are cut up
@@ -47,8 +47,9 @@ def map_batches(rows: DataFrame, start: Callable[[], Callable[[dict[str, list]],
         for batch in (whole.slice(first, ROWS_AT_ONCE) for whole in batches
                       for first in range(0, whole.num_rows, ROWS_AT_ONCE)):
             columns = apply({name: values(column) for name, column in zip(batch.schema.names, batch.columns)})
-            yield pa.RecordBatch.from_arrays([pa.array(columns[field.name], field.type) for field in arrow],
-                                             schema=arrow)
+            yield pa.RecordBatch.from_arrays([
+                column.cast(field.type) if isinstance(column := columns[field.name], pa.Array) else pa.array(column, field.type)
+                for field in arrow], schema=arrow)
 
     return rows.mapInArrow(run, schema)
 

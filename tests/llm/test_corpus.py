@@ -58,9 +58,10 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     parts = ["a", "the", "ing", " ", "   ", "\n", "é", "漢字", "12", "==", "http", "tion", "😀", "\t", "in"]
     texts = [None, "", " ", "x" * 3_000, "word " * 2_000] + ["".join(choice.choices(parts, k=12)) for _ in range(400)]
     docs = spark.createDataFrame([(n, text, 0) for n, text in enumerate(texts)], "doc_id long, text string, piece_ids int")
-    for row in sentence_pieces.decode(sentence_pieces.encode(docs, path), path).collect():
-        text = texts[row["doc_id"]] or ""
-        assert row["piece_ids"] == library.encode(text) and row["text"] == text
+    for found in (sentence_pieces.encode_and_decode(docs, path), sentence_pieces.decode(sentence_pieces.encode(docs, path), path)):
+        for row in found.collect():
+            text = texts[row["doc_id"]] or ""
+            assert row["piece_ids"] == library.encode(text) and row["text"] == text
     assert sentence_pieces.encode(docs.limit(0), path).count() == 0
 
 
@@ -81,8 +82,13 @@ def test_unigram_model_finds_the_best_path(tmp_path):
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     encoder = sentence_pieces.Encoder(sentence_pieces.PieceModel(path))
     choice = random.Random(3)
-    texts = ["".join(choice.choices("ab ", k=choice.randrange(1, 14))) for _ in range(300)]
-    assert encoder.encode(texts) == library.encode(texts)
+    texts = ["".join(choice.choices("ab ?é", (9, 9, 4, 1, 1), k=choice.randrange(1, 14))) for _ in range(500)]
+    assert sentence_pieces.id_lists(encoder.encode(texts)).to_pylist() == library.encode(texts)
+    model.pieces.add(piece="own", score=0, type=sentence_pieces.USER_DEFINED)
+    with open(path, "wb") as file:
+        file.write(model.SerializeToString())
+    with pytest.raises(ValueError):
+        sentence_pieces.PieceModel(path)
 
 
 @pytest.fixture(scope="module")
