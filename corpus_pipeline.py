@@ -23,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Deletes later copies of repeated line runs from the texts; every document keeps its row."""
-    return line_dedup.remove_repeated_lines(docs).select(docs.columns)
+    return line_dedup.remove_repeated_lines(docs, runs_column=None)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,8 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Encodes the texts: (doc_id, piece_ids, text), the text as the pieces decode to it."""
-    model_file = tokenizer_path(sentence_pieces.MODEL_FILE)
-    return sentence_pieces.decode(sentence_pieces.encode(docs, model_file), model_file)
+    return sentence_pieces.encode_and_decode(docs, tokenizer_path(sentence_pieces.MODEL_FILE))
 
 
 STAGES = [

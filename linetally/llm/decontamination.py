@@ -261,11 +261,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """`docs` (doc_id, text and any other columns) without the documents that hold a benchmark item."""
-    leaks = find_leaks(docs, benchmark, window).select(
-        F.col("doc_id").alias("leaking_id"), F.col("version").alias("leaking_version")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(F.col("leaking_id"))
-                     & (F.xxhash64(docs["text"]) == F.col("leaking_version")), "left_anti")
+    """`docs` (doc_id, text and any other columns) without the documents that hold a benchmark item.
+
+    Items under SHORTEST_TEMPLATE words, such as `Yes`, are found in ordinary texts too: `find_leaks`
+    reports them, but no document is dropped for them. Null texts stay; equal rows go or stay together.
+    """
+    words = F.filter(F.split("text", r"\s+"), lambda word: word != "")
+    leaks = find_leaks(docs, benchmark.where(F.size(words) >= SHORTEST_TEMPLATE), window).select(
+        F.struct("doc_id", "version").alias("leak")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("document"))  # keeps its columns apart from those joined
+    same = (F.col("document.doc_id").eqNullSafe(F.col("leak.doc_id"))
+            & (F.xxhash64("document.text") == F.col("leak.version")))
+    return rows.join(leaks, same, "left_anti").select("document.*")
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

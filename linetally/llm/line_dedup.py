@@ -107,12 +107,12 @@ def later_copies(runs: DataFrame) -> DataFrame:
             "runs", lambda run: F.sequence(run["start"], run["end"] - 1)))).alias("removed"))
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, runs_column: str | None = "removed_runs") -> DataFrame:
     """`docs` (doc_id, text and any other columns) without later copies of repeated line runs.
 
     A run is one or more lines in a row with at least `min_words` words together. Its first
-    copy, by doc_id and then position, stays. Adds `removed_runs`, the maximal runs removed
-    from the row as structs of start and end line (end exclusive). A document made of copies
+    copy, by doc_id and then position, stays. Adds the column `runs_column`, unless it is None: the maximal runs
+    removed from the row as structs of start and end line (end exclusive). A document made of copies
     keeps its row with an empty text; a null text stays null. Equal rows count as one
     document and are treated alike; a null doc_id comes after all others.
     """
@@ -135,7 +135,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
         start.alias("start"), (last + 1).alias("end"))), F.array().cast("array<struct<start:int,end:int>>"))
     result = joined.select("document", text.alias("left"), runs.alias("runs"))
     return result.select(*(F.col("left" if name == "text" else f"document.{name}").alias(name)
-                           for name in docs.columns if name != "removed_runs"), F.col("runs").alias("removed_runs"))
+                           for name in docs.columns if name != runs_column),
+                         *([F.col("runs").alias(runs_column)] if runs_column else []))
 
 
 def document_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -183,11 +183,12 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                      max_distance: int = MAX_DISTANCE) -> DataFrame:
     """`docs` (doc_id, text and any other columns) with only the smallest doc_id of each near-duplicate group.
 
-    Of rows with the same doc_id one stays. Rows without a doc_id cannot be told apart and all stay.
+    Of equal rows with the same doc_id and text one stays. Different texts with the same doc_id
+    go or stay together, so none is lost by chance. Rows without a doc_id cannot be told apart and all stay.
     """
     groups = near_duplicates(docs.where("doc_id is not null"), shingle_words, max_distance)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).union(docs.where("doc_id is null"))
 
 
 def hexadecimal(fingerprint: Column) -> Column:

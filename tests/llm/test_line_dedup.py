@@ -56,3 +56,9 @@ def test_copies_lose_their_text_and_equal_rows_stay(spark):
     assert [row["text"] for row in found] == [text, text, "", "other words on a line", ""]
     assert [[tuple(run) for run in row["removed_runs"]] for row in found] == [[], [], [(0, 3)], [(1, 4)], [(0, 3)]]
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_an_existing_column_of_that_name_stays(spark):
+    docs = spark.createDataFrame([(1, "a b c d e", 3), (2, "a b c d e", 4)], "doc_id long, text string, removed_runs int")
+    kept = remove_repeated_lines(docs, runs_column=None)
+    assert sorted(map(tuple, kept.collect())) == [(1, "a b c d e", 3), (2, "", 4)]

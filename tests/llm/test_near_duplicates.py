@@ -66,3 +66,9 @@ def test_groups_equal_all_pairs(spark, crowd):
     assert {row["doc_id"]: row["component_id"] for row in found if row["doc_id"]} == expected
     assert [row["component_id"] for row in found if row["doc_id"] is None] == [expected[497]]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_of_each_group_stays_and_no_other_text_is_lost(spark):
+    rows = [(1, "one text here", "a"), (1, "one text here", "a"), (1, "quite another text", "b"), (2, "one text here", "c"), (None, "one text here", "d")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, fingerprint string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[2], rows[4]], key=str)
