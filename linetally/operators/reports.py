@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linetally.session import checkpoint_dir
+from linetally.session import checkpoint_dir, saved
 
 
 def order_report(report: DataFrame, key: str | None = None) -> DataFrame:
@@ -44,6 +44,22 @@ def with_positions(ordered: DataFrame, name: str = "line_no") -> DataFrame:
     )
 
 
+def with_total_before(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Adds to each row the sum of `value` over all rows with a smaller `key`; keys must not repeat.
+
+    Rows are split into ranges of the key. Each range adds up its own values, and only one total
+    per range reaches a window over all of them.
+    """
+    ranged = saved(rows.repartitionByRange(key).withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy("_part").agg(F.sum(value).alias("_sum")).select(
+        "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_carried"))
+    inside = F.sum(value).over(Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, -1))
+    # One row per range: a small, bounded table.
+    return ranged.withColumn("_inside", F.coalesce(inside, F.lit(0))).join(F.broadcast(carried), "_part").select(
+        *rows.columns, (F.col("_carried") + F.col("_inside")).alias(name))
+
+
 def stack_metrics(*reports: DataFrame) -> DataFrame:
     """Stacks two-column reports into one (metric, requests) report, rows kept as they are."""
     if not reports:

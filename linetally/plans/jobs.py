@@ -20,6 +20,7 @@ from linetally.functions.parsing import DEFAULT_YEAR, STATUS_TOKEN
 from linetally.operators.logs import check_address
 from linetally.operators.sales import check_year
 from linetally.plans import logs, runs, sales
+from linetally.sources.deliveries import delivered_lines, put_files
 from linetally.sources.folders import absolute_path, require_new, working_folder
 from linetally.sources.lines import line_table, read_lines, visible_lines
 from linetally.sources.report_files import write_report
@@ -110,6 +111,16 @@ def run_load_sales_table(spark: SparkSession, source: JobInput, table: str) -> N
     rows.write.mode("errorifexists").partitionBy("quarantined").parquet(table)
 
 
+def run_load_sales_files(spark: SparkSession, deliveries: DataFrame, files: str, table: str) -> None:
+    """Puts delivered sales files in the new folder `files` and loads their numbered lines into a new table.
+
+    Every sales report can start from the table; see `put_files` for the columns of `deliveries`.
+    """
+    require_new(spark, files, table)
+    put_files(deliveries, files)
+    write_table(delivered_lines(spark, files), table)
+
+
 def run_load_access_log_table(spark: SparkSession, source: JobInput, table: str) -> None:
     """Writes every log line typed, in one pass; lines without address or status go to `quarantined=true`."""
     require_new(spark, table)

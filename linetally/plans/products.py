@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from linetally.functions.parsing import computed_once
 from linetally.plans.sales import sales_fields, sales_quarantine
+from linetally.session import saved
 
 TOP_PRODUCTS = 10
+PERCENTS = (5, 25, 50, 75, 95)
 RECORD_COLUMNS = ("receipt_id", "sale_date", "city", "product", "price", "exported_at")
 
 
@@ -71,3 +73,50 @@ def deduplicate_sale_records(records: DataFrame) -> DataFrame:
     Rows are equal when all six columns are; null equals null and NaN equals NaN.
     """
     return records.groupBy(*RECORD_COLUMNS).agg(F.count("*").alias("exports"))
+
+
+def price_quantiles_by_city(lines: DataFrame, percents: tuple[int, ...] = PERCENTS) -> DataFrame:
+    """(city, sales, p5, p25, ...): for each N, the lowest price that at least N percent of a city's sales do not exceed.
+
+    The lines that count are those of `top_products_by_city`. Prices are exact and occur in the city.
+    Equal prices are counted together first. Each city's prices are then split into steps that
+    grow with the price: counting the steps shows which ones hold the wanted ranks, and
+    only the prices of those are ranked, each step by itself.
+    """
+    fields = computed_once(sales_fields(lines).select("city", "has_fields", "price"))
+    price = F.col("price")
+    step = F.floor(F.signum(price) * F.log2(F.abs(price) + 1) * 64).cast("int")
+    counts = saved(fields.where(F.col("has_fields") & _finite(price)).groupBy("city", "price").agg(F.count("*").alias("n"))
+                   .withColumn("step", step))
+    by_step = Window.partitionBy("city").orderBy("step")
+    steps = counts.groupBy("city", "step").agg(F.sum("n").alias("n")).select(
+        "city", "step", "n", F.sum("n").over(by_step).alias("reached"), F.sum("n").over(Window.partitionBy("city")).alias("sales"))
+
+    def wanted(reached: Column, before: Column) -> Column:
+        """The percents whose rank lies beyond `before` and not beyond `reached`."""
+        return F.filter(F.array(*map(F.lit, percents)), lambda percent: (
+            reached * 100 >= percent * F.col("sales")) & (before * 100 < percent * F.col("sales")))
+
+    before = F.col("reached") - F.col("n")
+    steps = steps.where(F.size(wanted(F.col("reached"), before)) > 0).select("city", "step", "sales", before.alias("before"))
+    rank = F.col("before") + F.sum("n").over(Window.partitionBy("city", "step").orderBy("price"))
+    ranked = counts.join(saved(steps), ["city", "step"]).select("city", "sales", "price", "n", rank.alias("rank"))
+    found = ranked.select("city", "sales", "price", F.explode(wanted(F.col("rank"), F.col("rank") - F.col("n"))).alias("percent"))
+    return found.groupBy("city", "sales").agg(*(
+        F.max(F.when(F.col("percent") == percent, F.col("price"))).alias(f"p{percent}") for percent in percents))
+
+
+def sales_cube(records: DataFrame) -> DataFrame:
+    """(by_city, by_product, by_month, city, product, month, sales, total_sales) with all subtotals of `records`.
+
+    The three flags tell which of city, product and month a row keeps apart; the columns of the others
+    are null. A null in the data is a value of its own. Rows without a price do not count. Sales are
+    added up by all three first, so the eight totals are made from few rows.
+    """
+    keys = ("city", "product", "month")
+    finest = records.where(F.col("price").isNotNull()).groupBy(
+        "city", "product", F.trunc("sale_date", "month").alias("month")).agg(
+        F.count("*").alias("sales"), F.sum("price").alias("total_sales"))
+    return finest.cube(*keys).agg(*((F.grouping(key) == 0).alias(f"by_{key}") for key in keys), F.sum("sales").alias("sales"),
+                                  F.sum("total_sales").alias("total_sales")).select(
+        *(f"by_{key}" for key in keys), *keys, "sales", "total_sales")

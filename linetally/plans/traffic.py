@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.parsing import SUCCESS_STATUS, computed_once, has_address, log_address, request_part, strict_int
+from linetally.operators.reports import with_total_before
 
 MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
 # The two time tokens of a log line: [dd/Mon/yyyy:HH:MM:SS +hhmm]
@@ -33,6 +34,12 @@ def log_time(tokens: Column) -> Column:
     return F.when(text.rlike(_TIME_PATTERN), F.timestamp_add("MINUTE", -offset, local))
 
 
+def hour_of(time: Column | str) -> Column:
+    """The start of the hour of a time without a zone, whatever the session's time zone."""
+    time = F.col(time) if isinstance(time, str) else time
+    return F.timestamp_add("HOUR", F.hour(time), F.to_date(time).cast("timestamp_ntz"))
+
+
 def requests(lines: DataFrame) -> DataFrame:
     """(ip, time, status, url) of every line with an address; each of the last three null when unreadable.
 
@@ -52,10 +59,10 @@ def traffic_by_hour(lines: DataFrame) -> DataFrame:
 
     Counts go through one row for each hour and client, so clients are counted exactly in one pass.
     """
-    by_client = requests(lines).where("time is not null").groupBy(F.date_trunc("hour", "time").alias("hour"), "ip").agg(
+    by_client = requests(lines).where("time is not null").groupBy(hour_of("time").alias("hour"), "ip").agg(
         F.count("*").alias("requests"), F.count_if(F.col("status") == SUCCESS_STATUS).alias("successes"),
         F.count_if(F.col("status").between(500, 599)).alias("server_errors"))
-    return by_client.groupBy(F.col("hour").cast("timestamp_ntz").alias("hour")).agg(
+    return by_client.groupBy("hour").agg(
         F.sum("requests").alias("requests"), F.count("*").alias("clients"),
         F.sum("successes").alias("successes"), F.sum("server_errors").alias("server_errors"))
 
@@ -91,3 +98,53 @@ def client_sessions(lines: DataFrame, gap_minutes: int = VISIT_GAP) -> DataFrame
                            F.col("time").alias("session_end"), "requests", "successes")
     by_day = _joined_visits(parts, ["ip", "day"], gap_minutes)
     return _joined_visits(by_day.drop("day"), ["ip"], gap_minutes)
+
+
+def peak_open_visits(visits: DataFrame) -> DataFrame:
+    """(hour, peak_visits, peak_at): the most `visits` (session_start, session_end) open at one moment of each hour.
+
+    A visit is open from its first to its last second, both included; `peak_at` is the first moment with
+    the peak. Hours in which no visit is open have no row. Openings and closings are added up by
+    second and by hour; the visits open when an hour begins are carried over from the hours before.
+    """
+    edges = F.array(F.struct(F.col("session_start").alias("time"), F.lit(1).alias("change")),
+                    F.struct(F.timestamp_add("SECOND", F.lit(1), "session_end").alias("time"), F.lit(-1).alias("change")))
+    # Hours that a visit spans begin with a moment of their own, also when nothing changes in them.
+    last_hour = hour_of("session_end")
+    spanned = F.transform(F.sequence(F.lit(0), F.timestamp_diff("HOUR", hour_of("session_start"), last_hour).cast("int")),
+                          lambda back: F.struct(F.timestamp_add("HOUR", -back, last_hour).alias("time"), F.lit(0).alias("change")))
+    changes = visits.select(F.inline(F.concat(edges, spanned))).groupBy("time").agg(F.sum("change").alias("change"))
+    changes = changes.withColumn("hour", hour_of("time"))
+    hours = with_total_before(changes.groupBy("hour").agg(F.sum("change").alias("net")), "hour", "net", "open_before")
+    so_far = F.sum("change").over(Window.partitionBy("hour").orderBy("time"))
+    most = changes.withColumn("so_far", so_far).groupBy("hour").agg(F.min(F.struct((-F.col("so_far")).alias("less"), "time")).alias("most"))
+    return most.join(hours, "hour").select(
+        "hour", (F.col("open_before") - F.col("most.less")).alias("peak_visits"), F.col("most.time").alias("peak_at")).where("peak_visits > 0")
+
+
+def unusual_hours(traffic: DataFrame, days: int = 28, factor: float = 5.0) -> DataFrame:
+    """(hour, requests, expected, spread) of the hours of `traffic` (hour, requests) far from what is usual.
+
+    `expected` is the median of the same hour on the `days` days before, `spread` the median distance from
+    it; an hour is unusual when it differs by more than `factor` times the spread, or times 1 if that is
+    more. Hours without a row have no requests. The first `days` days are never judged.
+    """
+    span = traffic.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).where("first is not null")
+    day = F.explode(F.sequence(F.to_date("first"), F.to_date("last"))).alias("day")
+    hours = span.select("first", "last", day).select(
+        "first", "last", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("of_day"), "day").select(
+        "first", "last", "of_day", F.timestamp_add("HOUR", F.col("of_day"), F.col("day").cast("timestamp_ntz")).alias("hour"))
+    counts = hours.where("hour between first and last").join(traffic.select("hour", "requests"), "hour", "left").select(
+        "first", "of_day", "hour", F.coalesce("requests", F.lit(0)).alias("requests"))
+
+    def median(values: Column) -> Column:
+        return F.get(F.transform(F.array(F.array_sort(values)), lambda ordered: (
+            F.get(ordered, F.lit((days - 1) // 2)) + F.get(ordered, F.lit(days // 2))) / 2), F.lit(0))
+
+    before = Window.partitionBy("of_day").orderBy("hour").rowsBetween(-days, -1)
+    judged = counts.withColumn("history", F.collect_list("requests").over(before)).where(
+        F.col("hour") >= F.timestamp_add("DAY", F.lit(days), "first"))
+    judged = judged.withColumn("expected", median(F.col("history")))
+    judged = judged.withColumn("spread", median(F.transform("history", lambda one: F.abs(one - F.col("expected")))))
+    return judged.where(F.abs(F.col("requests") - F.col("expected")) > factor * F.greatest("spread", F.lit(1.0))).select(
+        "hour", "requests", "expected", "spread")

@@ -44,6 +44,19 @@ def finish_report(spark: SparkSession, written: str, target: str) -> None:
     files.create(_open(spark, f"{goal}/_SUCCESS")[0]).close()
 
 
+def folder_names(spark: SparkSession, location: str) -> list[str]:
+    """The names of what lies in a folder; none when it does not exist."""
+    path, files = _open(spark, location)
+    return [file.getPath().getName() for file in files.listStatus(path)] if files.exists(path) else []
+
+
+def publish(spark: SparkSession, written: str, target: str) -> None:
+    """Gives the folder `written` its final name, under which it appears whole; `target` must not exist."""
+    require_new(spark, target)
+    if not _open(spark, written)[1].rename(_open(spark, written)[0], _open(spark, target)[0]):
+        raise OSError(f"cannot move {written} to {target}")
+
+
 def remove_folder(spark: SparkSession, location: str) -> None:
     """Removes a folder that the caller made itself."""
     path, files = _open(spark, location)

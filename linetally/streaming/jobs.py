@@ -28,7 +28,7 @@ from linetally.operators.reports import order_report
 from linetally.operators.sales import check_year
 from linetally.plans.logs import access_log_table
 from linetally.plans.sales import sales_fields, sales_quarantine
-from linetally.streaming.upserts import current_rows, write_changes
+from linetally.streaming.upserts import CompactedTable, current_rows, write_changes
 
 # Trigger used when none is given: read everything that has arrived, then stop.
 CATCH_UP = {"availableNow": True}
@@ -41,11 +41,12 @@ def _upsert_into(table: str) -> Callable[[DataFrame, int], None]:
     return upsert
 
 
-def _start_totals(totals: DataFrame, table: str, checkpoint: str, name: str, trigger: dict | None) -> StreamingQuery:
+def _start_totals(totals: DataFrame, table: str, checkpoint: str, name: str, trigger: dict | None,
+                  store: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     return (
         totals.writeStream.queryName(name)
         .outputMode("update")
-        .foreachBatch(_upsert_into(table))
+        .foreachBatch(store or _upsert_into(table))
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}")
         .trigger(**(trigger or CATCH_UP))
         .start()
@@ -140,9 +141,12 @@ def current_city_year_totals(spark: SparkSession, table: str) -> DataFrame:
 # ---------------------------------------------------------------- access logs
 
 
-def requests_by_ip_stream(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def requests_by_ip_stream(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
+                          compact_every: int | None = None) -> StreamingQuery:
     """Keeps (ip, requests, successes) current over arriving log lines.
 
+    With `compact_every`, the table is compacted after so many batches while the stream goes on.
+
     Lines without an address separator are left out; an unreadable status
     counts as a request, not as a success.
     """
@@ -151,7 +155,8 @@ def requests_by_ip_stream(lines: DataFrame, table: str, checkpoint: str, trigger
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status") == SUCCESS_STATUS).alias("successes"),
     )
-    return _start_totals(totals, table, checkpoint, "requests_by_ip_totals", trigger)
+    store = CompactedTable(table, ["ip"], compact_every) if compact_every else None
+    return _start_totals(totals, table, checkpoint, "requests_by_ip_totals", trigger, store)
 
 
 def current_requests_by_ip(spark: SparkSession, table: str) -> DataFrame:

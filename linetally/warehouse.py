@@ -5,7 +5,9 @@ The folder holds one parquet table per name:
 * `sales_text`, `access_text`: one row per line of a sales or access-log
   file, as (path, line_no, line);
 * `sale_records`: the typed point-of-sale export;
-* `job_runs`: recorded report invocations.
+* `job_runs`: recorded report invocations;
+* `sales_files`: sales files as delivered, one row per file with its whole text;
+* `sale_exports`: the tills' own record of the sales in these files.
 
 Every query reads the visible files only (names not starting with '.' or
 '_') and returns a DataFrame. Most run nothing until it is written or collected; the
@@ -23,7 +25,9 @@ from linetally.functions.parsing import DEFAULT_YEAR, computed_once
 from linetally.operators.logs import count_by_ip, requests_from, successful_requests, total_requests
 from linetally.operators.reports import order_report, stack_metrics, with_positions
 from linetally.operators.sales import city_prices, sales_in_year, sum_by_city
-from linetally.plans import logs, products, records, runs, sales, traffic
+from linetally.plans import logs, matching, products, records, runs, sales, traffic
+from linetally.plans.jobs import run_load_sales_files
+from linetally.session import new_folder
 from linetally.sources.lines import line_table, visible_lines
 from linetally.sources.records import job_runs, sale_records
 
@@ -66,6 +70,14 @@ def load_sales_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.load_sales_table(sales_lines(spark, tables_dir))
 
 
+def load_sales_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(path, line_no, line) of the delivered sales files, put in a folder as text files and loaded from there."""
+    folder = new_folder(spark, "sales-files")
+    deliveries = spark.read.parquet(table_location(tables_dir, "sales_files"))
+    run_load_sales_files(spark, deliveries, f"{folder}/files", f"{folder}/lines")
+    return line_table(spark, f"{folder}/lines")
+
+
 def load_access_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every access-log line as (path, line_no, ip, status), nulls where unreadable."""
     return logs.load_access_log_table(access_lines(spark, tables_dir))
@@ -289,3 +301,29 @@ def reconcile_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicate_sale_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The point-of-sale export with repeated exports removed."""
     return products.deduplicate_sale_records(sale_record_rows(spark, tables_dir))
+
+
+def price_quantiles_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median, quartiles and outer prices of every city."""
+    return products.price_quantiles_by_city(sales_lines(spark, tables_dir))
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported sales by city, product and month with all subtotals."""
+    return products.sales_cube(sale_record_rows(spark, tables_dir))
+
+
+def match_sales_to_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale of the delivered files and of the tills' exports, matched one to one."""
+    filed = sales.typed_sales(sales.load_sales_table(load_sales_files(spark, tables_dir)))
+    return matching.match_sales(filed, spark.read.parquet(table_location(tables_dir, "sale_exports")))
+
+
+def peak_open_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most visits open at one moment of each hour."""
+    return traffic.peak_open_visits(client_sessions(spark, tables_dir))
+
+
+def unusual_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hours with far more or fewer requests than at that time on the 28 days before."""
+    return traffic.unusual_hours(traffic_by_hour(spark, tables_dir))

@@ -358,3 +358,39 @@ FROM access_fields WHERE NOT has_sep OR status IS NULL
 REQUEST_QUARANTINE_SQL = ACCESS_FIELDS_SQL + """
 SELECT path, line_no, line, 'bad_status' AS reason FROM access_fields WHERE addr = '10.0.0.1' AND status IS NULL
 """
+
+# ---------------------------------------------------------------- delivered files, prices and subtotals
+
+LOAD_SALES_FILES_SQL = rf"""
+WITH last_files AS (
+  SELECT path, regexp_replace(ltrim(content, chr(65279)), '\r\n?', chr(10), 'g') AS text
+  FROM sales_files WHERE {_VISIBLE}
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY delivered_at DESC, delivery_id DESC) = 1
+), split_files AS (
+  SELECT path, string_split(CASE WHEN suffix(text, chr(10)) THEN left(text, -1) ELSE text END, chr(10)) AS l
+  FROM last_files WHERE text <> ''
+)
+SELECT path, unnest(range(1, len(l) + 1)) AS line_no, unnest(l) AS line FROM split_files
+"""
+
+PRICE_QUANTILES_BY_CITY_SQL = SALES_FIELDS_SQL + """
+, ranked AS (
+  SELECT city, price, row_number() OVER (PARTITION BY city ORDER BY price) AS place,
+         count(*) OVER (PARTITION BY city) AS sales
+  FROM sales_fields WHERE has_fields AND isfinite(price)
+)
+SELECT city, any_value(sales) AS sales,
+       min(price) FILTER (place * 100 >= 5 * sales) AS p5, min(price) FILTER (place * 100 >= 25 * sales) AS p25,
+       min(price) FILTER (place * 100 >= 50 * sales) AS p50, min(price) FILTER (place * 100 >= 75 * sales) AS p75,
+       min(price) FILTER (place * 100 >= 95 * sales) AS p95
+FROM ranked GROUP BY city
+"""
+
+SALES_CUBE_SQL = """
+WITH priced AS (
+  SELECT city, product, CAST(date_trunc('month', sale_date) AS DATE) AS month, price FROM sale_records WHERE price IS NOT NULL
+)
+SELECT grouping(city) = 0 AS by_city, grouping(product) = 0 AS by_product, grouping(month) = 0 AS by_month,
+       city, product, month, count(*) AS sales, sum(price) AS total_sales
+FROM priced GROUP BY CUBE (city, product, month)
+"""

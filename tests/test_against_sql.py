@@ -10,7 +10,7 @@ import pytest
 from linetally import warehouse, warehouse_sql
 from tests.compare import assert_same_rows
 
-TABLES = ("sales_text", "access_text", "sale_records", "job_runs")
+TABLES = ("sales_text", "access_text", "sale_records", "job_runs", "sales_files", "sale_exports")
 
 CASES = [
     (warehouse.read_sales_lines, warehouse_sql.READ_SALES_LINES_SQL),
@@ -48,6 +48,9 @@ CASES = [
     (warehouse.requests_per_address, warehouse_sql.REQUESTS_PER_ADDRESS_SQL),
     (warehouse.numbered_city_report, warehouse_sql.NUMBERED_CITY_REPORT_SQL),
     (warehouse.stacked_request_report, warehouse_sql.STACKED_REQUEST_REPORT_SQL),
+    (warehouse.load_sales_files, warehouse_sql.LOAD_SALES_FILES_SQL),
+    (warehouse.price_quantiles_by_city, warehouse_sql.PRICE_QUANTILES_BY_CITY_SQL),
+    (warehouse.sales_cube, warehouse_sql.SALES_CUBE_SQL),
 ]
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime
 import os
 
+import pytest
+
 from linetally.plans import logs, records, sales
-from linetally.streaming import jobs, sources
+from linetally.streaming import jobs, sources, upserts
 from linetally.streaming.upserts import compact, current_rows, write_changes
 from tests.compare import assert_same_rows
 from tests.lines import LINE_SCHEMA
@@ -205,3 +207,47 @@ def test_year_stream_resumes_and_equals_the_batch_report(spark, scratch):
     )
     skipped = sorted((r.path, r.line_no, r.reason) for r in spark.read.parquet(quarantine).collect())
     assert skipped == [("sales/s1/2022.txt", 2, "bad_date"), ("sales/s2/2023.txt", 3, "bad_date")]
+
+
+def test_a_table_is_compacted_while_its_stream_goes_on(spark, scratch, monkeypatch):
+    """Also when a compaction is stopped halfway: the next run repeats the batch and counts nothing twice."""
+    landing, table, checkpoint = (os.path.join(scratch, n) for n in ("in", "totals", "ckpt"))
+    lines = []
+
+    def arrive(files):
+        for number in range(files):
+            more = [("logs/a.log", len(lines) + at, f'10.0.0.{at % 3} -- [t +0] "GET /{number} H" {200 + at % 2} 1') for at in range(7)]
+            lines.extend(more)
+            deliver(spark, landing, more)
+
+    def run():
+        source = sources.line_table_stream(spark, landing, max_files_per_trigger=1)
+        jobs.await_all(jobs.requests_by_ip_stream(source, table, checkpoint, compact_every=2))
+
+    def check():
+        expected = logs.requests_by_ip(spark.createDataFrame(lines, LINE_SCHEMA)).collect()
+        assert_same_rows(jobs.current_requests_by_ip(spark, table).collect(), expected)
+
+    def batches():
+        return sorted(name for name in os.listdir(table) if name.startswith("batch_id="))
+
+    arrive(5)
+    run()
+    check()
+    assert batches() == ["batch_id=2", "batch_id=3", "batch_id=4"]  # the first two are compacted and removed
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    arrive(1)
+    with monkeypatch.context() as broken:
+        broken.setattr(upserts, "publish", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    check()
+    run()
+    check()
+    arrive(4)
+    run()
+    check()
+    assert sorted(name for name in os.listdir(f"{table}/_compacted") if name.startswith("through="))[-1] == "through=9"

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime
 import math
+import random
+import statistics
+from collections import Counter
 
 from linetally import warehouse
+from linetally.operators.reports import with_total_before
 from linetally.plans import products, traffic
 from tests.lines import make_files
 
@@ -75,3 +79,67 @@ def test_sales_history_keeps_every_different_row(spark, data_root):
         history = warehouse.deduplicate_sale_records(spark, f"{data_root}/{tables}")
         assert history.agg({"exports": "sum"}).first()[0] == rows.count()
         assert history.count() == rows.distinct().count()
+
+
+def test_hours_do_not_merge_where_clocks_change(spark):
+    """In a session whose clocks skip an hour, times in UTC stay in their own hours."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        log = make_files(spark, {"l/1.log": [line.replace("01/Jan", "10/Mar") for line in (entry("a", "02:15:00"), entry("a", "03:15:00"))]})
+        assert [row["requests"] for row in traffic.traffic_by_hour(log).collect()] == [1, 1]
+        peaks = traffic.peak_open_visits(traffic.client_sessions(log)).collect()
+        assert sorted(row["peak_at"].hour for row in peaks) == [2, 3]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_peaks_equal_a_count_of_every_second(spark):
+    choice = random.Random(3)
+    start = at(0)
+    visits = []
+    for _ in range(60):
+        begin = choice.choice([choice.randrange(30_000), 3_600 * choice.randrange(9)])
+        visits.append((start + datetime.timedelta(seconds=begin), start + datetime.timedelta(seconds=begin + choice.choice([0, 0, 59, 3_599, 9_000]))))
+    visits.append((at(20), at(23)))
+    open_at = Counter(begin + datetime.timedelta(seconds=more) for begin, end in visits for more in range(int((end - begin).total_seconds()) + 1))
+    expected = {}
+    for time in sorted(open_at):
+        hour = time.replace(minute=0, second=0)
+        if open_at[time] > expected.get(hour, (0,))[0]:
+            expected[hour] = open_at[time], time
+    found = traffic.peak_open_visits(spark.createDataFrame(visits, "session_start timestamp_ntz, session_end timestamp_ntz"))
+    assert {row["hour"]: (row["peak_visits"], row["peak_at"]) for row in found.collect()} == expected
+    assert traffic.peak_open_visits(found.limit(0).selectExpr("hour session_start", "hour session_end")).count() == 0
+
+
+def test_outages_and_floods_stand_out(spark):
+    choice = random.Random(4)
+    counts = {at(0) + datetime.timedelta(hours=hour): choice.randrange(3, 9) + 20 * (hour % 24 == 12) for hour in range(24 * 40)}
+    counts[at(12) + datetime.timedelta(35)] = 3_000
+    del counts[at(12) + datetime.timedelta(33)], counts[at(5) + datetime.timedelta(3)]
+    expected = []
+    for day in range(28, 40):
+        for hour in range(24):
+            time = at(hour) + datetime.timedelta(day)
+            history = [counts.get(time - datetime.timedelta(back), 0) for back in range(1, 29)]
+            usual = statistics.median(history)
+            spread = statistics.median(abs(one - usual) for one in history)
+            if abs(counts.get(time, 0) - usual) > 5 * max(spread, 1):
+                expected.append((time, counts.get(time, 0), usual, spread))
+    rows = spark.createDataFrame(list(counts.items()), "hour timestamp_ntz, requests bigint")
+    assert sorted(map(tuple, traffic.unusual_hours(rows).collect())) == expected and len(expected) >= 2
+    assert traffic.unusual_hours(rows.limit(0)).count() == 0
+
+
+def test_quantiles_and_totals_before_hold_for_one_large_city(spark):
+    choice = random.Random(5)
+    prices = [round(choice.lognormvariate(3, 2), 2) * choice.choice([1, 1, 1, -1]) for _ in range(5_000)] + [0.0, -0.0, 1e300, -1e300]
+    lines = make_files(spark, {"s/1.txt": [f"x A p {price}" for price in prices] + ["x B p 7", "x C p NaN", "x C p"]})
+    found = {row["city"]: tuple(row)[1:] for row in products.price_quantiles_by_city(lines).collect()}
+    ordered = sorted(prices)
+    assert found == {"A": (len(prices), *(ordered[math.ceil(len(prices) * percent / 100) - 1] for percent in products.PERCENTS)),
+                     "B": (1, 7.0, 7.0, 7.0, 7.0, 7.0)}
+    rows = spark.createDataFrame([(key, key % 7 - 3) for key in range(500)], "key int, value int").repartition(6)
+    before = with_total_before(rows, "key", "value", "before").collect()
+    assert {row["key"]: row["before"] for row in before} == {key: sum(one % 7 - 3 for one in range(key)) for key in range(500)}
