@@ -10,7 +10,9 @@ On a cluster, ship the package and submit this file with the same arguments:
 
 Validated variants take `--quarantine <folder>` and skip unreadable lines
 instead of failing. `<in>` is a text file, folder or glob; with
-`--line-table` it is a parquet table of (path, line_no, line) rows. A failed
+`--line-table` it is a parquet table of (path, line_no, line) rows; `sales-history` and
+`sales-cube` read the point-of-sale export there. Stream jobs read what has arrived in `<in>` since
+their last run, bring the table `<out>` up to date and stop. A failed
 job prints the reason and exits with status 1; no report lines are written.
 """
 
@@ -35,6 +37,13 @@ JOBS = (
     "load-access-log",
     "replay-sales-runs",
     "replay-log-runs",
+    "top-products",
+    "reconcile-sales",
+    "sales-history",
+    "sales-cube",
+    "client-summaries",
+    "stream-requests-by-ip",
+    "stream-sales-by-city",
 )
 NEEDS_ARG = {"sales-by-city-year", "logs-analyser", "sales-by-city-year-validated", "logs-analyser-validated"}
 NEEDS_QUARANTINE = {
@@ -42,6 +51,9 @@ NEEDS_QUARANTINE = {
     "sales-by-city-validated",
     "sales-by-city-year-validated",
     "logs-analyser-validated",
+    "top-products",
+    "reconcile-sales",
+    "stream-sales-by-city",
 }
 
 
@@ -54,6 +66,9 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--quarantine", help="table for skipped lines (validated and all-years jobs)")
     parser.add_argument("--line-table", action="store_true", help="read <in> as a parquet line table")
     parser.add_argument("--runs", help="parquet table of recorded runs (replay jobs)")
+    parser.add_argument("--records", help="parquet table of the point-of-sale export (reconcile-sales)")
+    parser.add_argument("--checkpoint", help="folder in which a stream job remembers what it has read")
+    parser.add_argument("--compact-every", type=int, help="compact the table after so many batches (stream-requests-by-ip)")
     parser.add_argument("--outcomes", help="table for each replayed run's outcome (replay jobs)")
     parser.add_argument(
         "--status-index", type=int, default=5, help="0-based token of the request part holding the status (log jobs)"
@@ -63,6 +78,12 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
         parser.error("--status-index must be 0 or more")
     if args.job.startswith("replay-") and not (args.runs and args.outcomes):
         parser.error(f"{args.job} needs --runs and --outcomes; the runs' output folders are made below <out>")
+    if args.job.startswith("stream-") and not args.checkpoint:
+        parser.error(f"{args.job} needs --checkpoint")
+    if args.compact_every is not None and args.compact_every < 1:
+        parser.error("--compact-every must be 1 or more")
+    if args.job == "reconcile-sales" and not args.records:
+        parser.error("reconcile-sales needs --records")
     if args.job in NEEDS_ARG and args.arg is None:
         parser.error(f"{args.job} needs a third argument")
     if args.job in NEEDS_QUARANTINE and not args.quarantine:
@@ -103,6 +124,20 @@ def run(args: argparse.Namespace) -> None:
         jobs.run_load_sales_table(spark, source, out)
     elif job == "load-access-log":
         jobs.run_load_access_log_table(spark, source, out)
+    elif job == "top-products":
+        jobs.run_top_products(spark, source, out, quarantine)
+    elif job == "reconcile-sales":
+        jobs.run_reconcile_sales(spark, source, args.records, out, quarantine)
+    elif job == "sales-history":
+        jobs.run_sales_history(spark, args.input, out)
+    elif job == "sales-cube":
+        jobs.run_sales_cube(spark, args.input, out)
+    elif job == "client-summaries":
+        jobs.run_client_summaries(spark, source, out)
+    elif job == "stream-requests-by-ip":
+        jobs.run_requests_by_ip_stream(spark, source, out, args.checkpoint, args.compact_every)
+    elif job == "stream-sales-by-city":
+        jobs.run_sales_by_city_stream(spark, source, out, args.checkpoint, quarantine)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -19,12 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from linetally.functions.parsing import DEFAULT_YEAR, STATUS_TOKEN
 from linetally.operators.logs import check_address
 from linetally.operators.sales import check_year
-from linetally.plans import logs, runs, sales
+from linetally.plans import logs, products, runs, sales, traffic
 from linetally.sources.deliveries import delivered_lines, put_files
 from linetally.sources.folders import absolute_path, require_new, working_folder
 from linetally.sources.lines import line_table, read_lines, visible_lines
+from linetally.sources.records import sale_records
 from linetally.sources.report_files import write_report
 from linetally.sources.tables import write_table
+from linetally.streaming import jobs as streams
+from linetally.streaming.sources import line_table_stream, text_file_stream
 
 
 @dataclass(frozen=True)
@@ -136,6 +139,54 @@ def run_sales_by_city_and_year(spark: SparkSession, source: JobInput, output: st
     write_report(report, output, key=["city", "sale_year"])
 
 
+def run_top_products(spark: SparkSession, source: JobInput, output: str, quarantine: str) -> None:
+    """city<TAB>place<TAB>product<TAB>total lines of each city's best products; lines left out are quarantined."""
+    require_new(spark, output, quarantine)
+    lines = source.lines(spark)
+    write_table(products.top_products_quarantine(lines), quarantine)
+    write_report(products.top_products_by_city(lines), output, key=["city", "place"])
+
+
+def run_reconcile_sales(spark: SparkSession, source: JobInput, records_table: str, output: str, quarantine: str) -> None:
+    """Filed against exported sales of each city and year; unreadable filed lines are quarantined."""
+    require_new(spark, output, quarantine)
+    lines = source.lines(spark)
+    write_table(products.reconciliation_quarantine(lines), quarantine)
+    write_report(products.reconcile_sales(lines, sale_records(spark, records_table)), output, key=["city", "sale_year"])
+
+
+def run_sales_history(spark: SparkSession, records_table: str, table: str) -> None:
+    """The typed sales history: the point-of-sale export without its repeated rows."""
+    require_new(spark, table)
+    write_table(products.deduplicate_sale_records(sale_records(spark, records_table)), table)
+
+
+def run_sales_cube(spark: SparkSession, records_table: str, table: str) -> None:
+    """The report table of exported sales by city, product and month with all subtotals."""
+    require_new(spark, table)
+    write_table(products.sales_cube(sale_records(spark, records_table)), table)
+
+
+def run_client_summaries(spark: SparkSession, source: JobInput, table: str) -> None:
+    """One stored summary of clients per day, from which `active_clients` counts those of any period."""
+    require_new(spark, table)
+    write_table(traffic.client_summaries(source.lines(spark, line_numbers=False)), table)
+
+
+def run_requests_by_ip_stream(
+    spark: SparkSession, source: JobInput, table: str, checkpoint: str, compact_every: int | None = None
+) -> None:
+    """Reads the log files that arrived since the last run and brings the table of requests per address up to date."""
+    arriving = line_table_stream if source.line_table else text_file_stream
+    streams.await_all(streams.requests_by_ip_stream(arriving(spark, source.location), table, checkpoint, compact_every=compact_every))
+
+
+def run_sales_by_city_stream(spark: SparkSession, source: JobInput, table: str, checkpoint: str, quarantine: str) -> None:
+    """Reads the sales files that arrived since the last run and brings the city totals and the quarantine up to date."""
+    arriving = line_table_stream if source.line_table else text_file_stream
+    streams.await_all(streams.sales_by_city_stream(arriving(spark, source.location), table, checkpoint, quarantine))
+
+
 def recorded_runs(spark: SparkSession, job_runs_table: str, source: JobInput) -> tuple[DataFrame, DataFrame]:
     """The recorded runs and the lines they choose from, with paths that can be compared.
 

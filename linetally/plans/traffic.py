@@ -18,6 +18,10 @@ _TIME_PATTERN = (
 )
 # Minutes without a request that end a visit.
 VISIT_GAP = 30
+# Days back, the day itself included, over which active clients are counted.
+PERIODS = (1, 7, 30)
+# Binary logarithm of the places in a summary of clients: at most 16 KB a day, and counts within about 1%.
+SUMMARY_PRECISION = 14
 
 
 def log_time(tokens: Column) -> Column:
@@ -148,3 +152,28 @@ def unusual_hours(traffic: DataFrame, days: int = 28, factor: float = 5.0) -> Da
     judged = judged.withColumn("spread", median(F.transform("history", lambda one: F.abs(one - F.col("expected")))))
     return judged.where(F.abs(F.col("requests") - F.col("expected")) > factor * F.greatest("spread", F.lit(1.0))).select(
         "hour", "requests", "expected", "spread")
+
+
+def client_summaries(lines: DataFrame) -> DataFrame:
+    """(day, clients): for every UTC day a summary of its distinct addresses, of bounded size however many there are."""
+    return requests(lines).where("time is not null").groupBy(F.to_date("time").alias("day")).agg(
+        F.hll_sketch_agg("ip", SUMMARY_PRECISION).alias("clients"))
+
+
+def clients_between(summaries: DataFrame, first: str, last: str) -> DataFrame:
+    """(clients): the number of distinct addresses from the day `first` to the day `last`, from stored summaries."""
+    period = summaries.where(F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    return period.agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("clients")), F.lit(0).cast("bigint")).alias("clients"))
+
+
+def active_clients(summaries: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
+    """(day, clients_1_day, clients_7_days, ...): distinct addresses of the days that end with each day of `summaries`.
+
+    An address seen on several days counts once. Each day's summary is handed on to the days whose
+    periods hold it, and the summaries that a day gets are united.
+    """
+    back = F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))).alias("back")
+    handed_on = summaries.select("day", "clients", back).select(F.date_add("day", F.col("back")).alias("day"), "back", "clients")
+    return handed_on.join(summaries.select("day"), "day", "left_semi").groupBy("day").agg(*(
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("back") < days, F.col("clients")))).alias(
+            f"clients_{days}_day{'s' if days > 1 else ''}") for days in periods))

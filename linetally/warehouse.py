@@ -30,6 +30,7 @@ from linetally.plans.jobs import run_load_sales_files
 from linetally.session import new_folder
 from linetally.sources.lines import line_table, visible_lines
 from linetally.sources.records import job_runs, sale_records
+from linetally.sources.tables import write_table
 
 # Address investigated by the log reports when none is given: the busiest client in these logs.
 DEFAULT_ADDRESS = "10.0.0.1"
@@ -327,3 +328,10 @@ def peak_open_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unusual_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hours with far more or fewer requests than at that time on the 28 days before."""
     return traffic.unusual_hours(traffic_by_hour(spark, tables_dir))
+
+
+def active_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct clients of the last day, week and month for every day, counted from summaries stored once."""
+    summaries = f"{new_folder(spark, 'client-summaries')}/days"
+    write_table(traffic.client_summaries(access_lines(spark, tables_dir)), summaries)
+    return traffic.active_clients(spark.read.parquet(summaries))

@@ -8,6 +8,7 @@ import pytest
 
 from linetally.__main__ import main, parse_args
 from linetally.sources.folders import absolute_path
+from linetally.streaming.jobs import current_city_totals, current_requests_by_ip
 
 
 def write_text(path: str, lines: list[str]) -> None:
@@ -166,3 +167,37 @@ def test_status_position_can_be_set_on_the_command_line(spark, files):
     out = os.path.join(files, "out-ip-6")
     assert main(["requests-by-ip", logs_dir, out, "--status-index", "6"]) == 0
     assert report_text(out) == ["10.0.0.1\t1\t0", "10.0.0.10\t1\t0", "10.0.0.3\t1\t0"]
+
+
+def test_product_reports_with_their_quarantines(spark, files):
+    records = os.path.join(files, "records")
+    spark.sql("""SELECT bigint(1) receipt_id, date'2022-05-01' sale_date, 'Rabat' city, 'tv' product, double(10) price,
+              timestamp_ntz'2022-05-02 00:00:00' exported_at FROM range(2)""").write.parquet(records)
+    best, left_out = os.path.join(files, "best"), os.path.join(files, "left-out")
+    assert main(["top-products", os.path.join(files, "b"), best, "--quarantine", left_out]) == 0
+    assert report_text(best) == ["Rabat\t1\ttv\t10.0"]
+    assert [row["reason"] for row in spark.read.parquet(left_out).collect()] == ["bad_price"]
+    both, unread = os.path.join(files, "both"), os.path.join(files, "unread")
+    arguments = ["reconcile-sales", os.path.join(files, "b"), both, "--quarantine", unread]
+    with pytest.raises(SystemExit):
+        main(arguments)
+    assert main([*arguments, "--records", records]) == 0
+    assert report_text(both) == ["Rabat\t2022\t1\t10.0\t2\t20.0"] and spark.read.parquet(unread).count() == 1
+    assert main(["sales-history", records, os.path.join(files, "history")]) == 0
+    assert [row["exports"] for row in spark.read.parquet(os.path.join(files, "history")).collect()] == [2]
+    assert main(["sales-cube", records, os.path.join(files, "cube")]) == 0
+    assert {row["total_sales"] for row in spark.read.parquet(os.path.join(files, "cube")).collect()} == {20.0}
+
+
+def test_stream_jobs_read_only_what_is_new(spark, files):
+    table, checkpoint = os.path.join(files, "by-ip"), os.path.join(files, "checkpoint")
+    arguments = ["stream-requests-by-ip", os.path.join(files, "l"), table, "--checkpoint", checkpoint, "--compact-every", "1"]
+    assert main(arguments) == 0
+    write_text(os.path.join(files, "l/web2/b.log"), LOGS["l/web1/a.log"][:1])
+    assert main(arguments) == 0 and main(arguments) == 0
+    assert [tuple(row) for row in current_requests_by_ip(spark, table).collect()] == [("10.0.0.1", 2, 2), ("10.0.0.10", 1, 1), ("10.0.0.3", 1, 0)]
+    totals, bad = os.path.join(files, "by-city"), os.path.join(files, "bad")
+    assert main(["stream-sales-by-city", os.path.join(files, "b"), totals, "--checkpoint", checkpoint, "--quarantine", bad]) == 0
+    assert [tuple(row) for row in current_city_totals(spark, totals).collect()] == [("Rabat", 10.0)]
+    with pytest.raises(SystemExit):
+        main(arguments[:3])

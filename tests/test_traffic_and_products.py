@@ -143,3 +143,25 @@ def test_quantiles_and_totals_before_hold_for_one_large_city(spark):
     rows = spark.createDataFrame([(key, key % 7 - 3) for key in range(500)], "key int, value int").repartition(6)
     before = with_total_before(rows, "key", "value", "before").collect()
     assert {row["key"]: row["before"] for row in before} == {key: sum(one % 7 - 3 for one in range(key)) for key in range(500)}
+
+
+def test_active_clients_are_close_to_exact_counts(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    seen = {(row["day"], row["ip"]) for row in traffic.requests(warehouse.access_lines(spark, tables)).where("time is not null")
+            .selectExpr("to_date(time) day", "ip").distinct().collect()}
+    by_day = {}
+    for day, ip in seen:
+        by_day.setdefault(day, set()).add(ip)
+
+    def exact(last, days):
+        return len(set().union(*(by_day.get(last - datetime.timedelta(back), ()) for back in range(days))))
+
+    rows = warehouse.active_clients(spark, tables).collect()
+    assert {row["day"] for row in rows} == set(by_day) and len(rows) == len(by_day)
+    for row in rows:
+        for days, count in zip(traffic.PERIODS, tuple(row)[1:]):
+            assert abs(count - exact(row["day"], days)) <= max(2, 0.05 * exact(row["day"], days))
+    summaries = traffic.client_summaries(warehouse.access_lines(spark, tables))
+    whole = traffic.clients_between(summaries, "2023-02-01", "2023-12-31").first()["clients"]
+    assert abs(whole / exact(datetime.date(2023, 12, 31), 334) - 1) < 0.05
+    assert traffic.clients_between(summaries, "1999-01-01", "1999-01-02").first()["clients"] == 0
