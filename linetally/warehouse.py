@@ -25,7 +25,7 @@ from linetally.functions.parsing import DEFAULT_YEAR, computed_once
 from linetally.operators.logs import count_by_ip, requests_from, successful_requests, total_requests
 from linetally.operators.reports import order_report, stack_metrics, with_positions
 from linetally.operators.sales import city_prices, sales_in_year, sum_by_city
-from linetally.plans import logs, matching, products, records, runs, sales, traffic
+from linetally.plans import logs, matching, networks, products, records, runs, sales, traffic
 from linetally.plans.jobs import run_load_sales_files
 from linetally.session import new_folder
 from linetally.sources.lines import line_table, visible_lines
@@ -335,3 +335,8 @@ def active_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     summaries = f"{new_folder(spark, 'client-summaries')}/days"
     write_table(traffic.client_summaries(access_lines(spark, tables_dir)), summaries)
     return traffic.active_clients(spark.read.parquet(summaries))
+
+
+def heavy_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The networks, of any size, that send at least a hundredth of all requests by themselves."""
+    return networks.heavy_networks(access_lines(spark, tables_dir))
