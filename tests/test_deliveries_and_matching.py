@@ -18,8 +18,8 @@ DELIVERY = "delivery_id bigint, path string, delivered_at timestamp_ntz, content
 def test_every_line_comes_back_with_its_number(spark, scratch):
     at = datetime.datetime
     files = {
-        "in/a+b c/%41é=1.txt": "﻿one\r\ntwo\rthree\n\n\nlast", "in/ends.txt": "x\r", "in/blank.txt": "\n", "in/crlf.txt": "\r\n \r\n",
-        "in/odd.txt": "a\x0bb\x0cc d\x85e \n\tf", "long.txt": "word " * 30_000 + "\nend\n", "in/mark.txt": "﻿", "in/empty.txt": ""}
+        "in/a+b c/%41é=1.txt": "\ufeffone\r\ntwo\rthree\n\n\nlast", "in/ends.txt": "x\r", "in/blank.txt": "\n", "in/crlf.txt": "\r\n \r\n",
+        "in/odd.txt": "a\x0bb\x0cc d\x85e \n\tf", "long.txt": "word " * 30_000 + "\nend\n", "in/mark.txt": "\ufeff", "in/empty.txt": ""}
     rows = [(number, path, at(2024, 1, 2), content) for number, (path, content) in enumerate(files.items(), 10)]
     rows += [(99, "in/ends.txt", at(2024, 1, 1), "older\n"), (1, "in/ends.txt", at(2024, 1, 2), "lower number\n"),
              (100, "in/_half.txt", at(2024, 1, 3), "hidden\n"), (101, "in/.tmp", at(2024, 1, 3), "hidden\n")]
@@ -27,7 +27,7 @@ def test_every_line_comes_back_with_its_number(spark, scratch):
     found = {(row["path"], row["line_no"]): row["line"] for row in delivered_lines(spark, f"{scratch}/files").collect()}
     expected = {}
     for path, content in files.items():
-        lines = re.split("\r\n|\r|\n", content.removeprefix("﻿"))
+        lines = re.split("\r\n|\r|\n", content.removeprefix("\ufeff"))
         for number, line in enumerate(lines if lines[-1] else lines[:-1], 1):
             expected[path, number] = line
     assert found == expected
