@@ -5,6 +5,10 @@ is. Each sentence gets a probability from its words, and the document the
 noisy-or of them, 1 - product(1 - p). Training fits the word weights through that
 formula from document labels alone, so the sentences that make a document
 toxic can be named although no sentence was ever labelled.
+
+Some labels have no cause in the text. Training therefore allows every document a
+small chance, the leak, of a toxic label without a toxic sentence; otherwise harmless
+words would have to explain such labels. Scores leave the leak out.
 """
 
 from __future__ import annotations
@@ -61,12 +65,14 @@ def noisy_or(log_odds: list[float]) -> float:
 
 
 def train(documents: list[tuple[list[list[int]], int]], buckets: int, steps: int = 200,
-          min_documents: int = 10, decay: float = 2e-5) -> SentenceModel:
+          min_documents: int = 10, decay: float = 2e-5, leak: float = 0.05, toxic_weight: float = 3.0,
+          shrinkage: float = 0.01) -> SentenceModel:
     """Fits a SentenceModel to (features of each sentence, label) pairs by gradient descent through the noisy-or.
 
-    Features found in fewer than `min_documents` documents get no weight. Without
-    a positive or without a negative document, every sentence gets the share of
-    positive ones.
+    Features found in fewer than `min_documents` documents get no weight, and each step moves
+    weights towards zero by `shrinkage`. `leak` is the chance of a positive label without a toxic
+    sentence. Positive documents are the rarer ones and count `toxic_weight` times. Without a
+    positive or without a negative document, every sentence gets the share of positive ones.
     """
     toxic = np.array([label for _, label in documents], dtype=float)
     if not 0 < toxic.sum() < len(toxic):
@@ -88,27 +94,31 @@ def train(documents: list[tuple[list[list[int]], int]], buckets: int, steps: int
     for step in range(1, steps + 1):
         odds = parameters[-1] + np.bincount(word_sentence, parameters[words], len(sentences))
         doubt = np.bincount(sentence_doc, np.logaddexp(0, odds), len(documents))  # -log P(clean)
-        slope = np.where(toxic == 1, -1 / np.expm1(np.clip(doubt, 1e-9, 500)), 1.0)
+        clean = (1 - leak) * np.exp(-np.clip(doubt, 1e-9, 500))
+        slope = np.where(toxic == 1, -toxic_weight * clean / (1 - clean), 1.0)
         push = slope[sentence_doc] / (1 + np.exp(-odds)) / len(documents)
         gradient = np.append(np.bincount(words, push[word_sentence], buckets), push.sum())
         gradient[:-1] += decay * parameters[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
         parameters -= 0.15 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+        parameters[:-1] = np.sign(parameters[:-1]) * np.maximum(np.abs(parameters[:-1]) - shrinkage, 0)
     return SentenceModel(parameters[:-1].astype(np.float32), float(parameters[-1]))
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, max_documents: int, max_chars: int) -> DataFrame:
     """(text, toxic) of the labelled documents a model learns from.
 
-    They are a fixed pseudo-random choice of at most `max_documents` labels, less
-    those without a document and those of texts beyond `max_chars` characters,
-    so what the caller collects is bounded whatever the size of the tables.
+    They are a fixed pseudo-random choice of at most `max_documents` labelled ids, less
+    those without a document and those of texts beyond `max_chars` characters. Each id
+    gives one row: of several labels the toxic one counts, of several texts the one
+    with the smallest hash. What the caller collects is thus bounded whatever the tables hold.
     """
     chosen = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
-              .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_documents))
+              .groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
     return (docs.select("doc_id", "text").where(F.length("text") <= max_chars)
-            .join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
+            .join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic")
+            .agg(F.min_by("text", F.struct(F.xxhash64("text"), "text")).alias("text")).select("text", "toxic"))
 
 
 def learn(docs: DataFrame, labels: DataFrame, buckets: int = 1 << 18, max_documents: int = 5_000,
