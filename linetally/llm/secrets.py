@@ -9,11 +9,13 @@ reaches the limit of its character class and it matches no allowed form.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.batches import read_table
+from linetally.llm.line_dedup import bound
 
 # Known forms, in the order in which spans that start together are listed.
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -24,6 +26,7 @@ HEX = r"[0-9a-f]{24,}"
 # A key-like string: 20 or more characters that keys are written in.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+BLOCK = 64  # how many numbers are combined one by one
 # Character classes from narrow to wide: pattern of the whole string, least bits per character of a window.
 CLASSES = (
     (r"^[0-9]+$", math.inf),  # plain numbers are never secrets
@@ -31,16 +34,41 @@ CLASSES = (
     (r"^[A-Za-z0-9]+$", 3.7),
     (r"^[A-Za-z0-9+/_=-]+$", 3.9),
 )
-# Harmless forms: no digit, or one kind of letter broken by dashes or slashes as in names and paths;
+# Harmless forms: words without a digit, in capitals or with two or more small letters after each
+# capital; one kind of letter broken by dashes or slashes as in names and paths;
 # universally unique identifiers; placeholders.
 ALLOWED = (
-    r"^[^0-9]*$",
+    r"^[^0-9a-z]*$",
+    r"^(?:[^0-9a-z]*+[a-z]{2,}+)*+[^0-9a-z]*+$",
     r"^[A-Za-z]*([-_/][A-Za-z]+|[-_/][0-9]{1,4})+[-_/=]*$",
     r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
     r"(?i)(example|placeholder|changeme|0123456789|xxxx|abcdef)",
 )
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column], levels: int = 3) -> Column:
+    """For each integer of an array, all integers up to it combined, for example added up.
+
+    Appending to an array copies it, so long arrays are cut into blocks: each block is
+    worked through by itself and then combined with what the blocks before it give.
+    """
+    def within(block: Column) -> Column:
+        return F.aggregate(block, F.array().cast("array<int>"), lambda done, value: F.concat(done, F.array(
+            F.coalesce(combine(F.try_element_at(done, F.lit(-1)), value), value))))
+
+    def joined(blocks: Column) -> Column:
+        before = running(F.transform(blocks, lambda block: F.try_element_at(block, F.lit(-1))), combine, levels - 1)
+        return bound(before, lambda before: F.flatten(F.transform(blocks, lambda block, at: F.when(at == 0, block).otherwise(
+            F.transform(block, lambda value: combine(F.get(before, at - 1), value))))))
+
+    def in_blocks(values: Column) -> Column:
+        first = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(BLOCK))
+        blocks = F.transform(first, lambda first: within(F.slice(values, first, F.lit(BLOCK))))
+        return F.when(F.size(values) <= BLOCK, within(values)).otherwise(bound(blocks, joined))
+
+    return bound(values, in_blocks if levels > 1 else within)
+
+
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """array<struct(start, end, value)> of the leftmost non-overlapping matches, in characters.
 
@@ -54,15 +82,37 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
         lambda piece, value: F.struct(piece["gap"].alias("gap"), piece["length"].alias("length"),
                                       value.alias("value")))
     nothing = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    spans = F.aggregate(
-        F.filter(pieces, lambda piece: piece["length"].isNotNull()), nothing,
-        lambda done, piece: F.concat(done, F.array(F.struct(
-            (F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + piece["gap"]).alias("start"),
-            (F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + piece["gap"] + piece["length"]).alias("end"),
-            piece["value"].alias("value")))))
+
+    def placed(pieces: Column) -> Column:
+        ends = running(F.transform(pieces, lambda piece: piece["gap"] + piece["length"]), lambda one, other: one + other)
+        return F.zip_with(pieces, ends, lambda piece, end: F.struct(
+            (end - piece["length"]).alias("start"), end.alias("end"), piece["value"].alias("value")))
+
+    spans = bound(F.filter(pieces, lambda piece: piece["length"].isNotNull()), placed)
     return F.when(text.rlike(pattern), spans).otherwise(nothing)
 
 
+def apart(candidates: Column, taken: Column) -> Column:
+    """Those of `candidates`, spans in order that do not overlap each other, that overlap no span in `taken`.
+
+    In the order of their starts, a candidate overlaps an earlier span if the furthest end so
+    far lies beyond its start, and a later one if the next span starts before its end.
+    """
+    spans = F.array_sort(F.concat(
+        F.transform(taken, lambda span: F.struct(span["start"].alias("start"), F.lit(False).alias("new"),
+                                                 span["end"].alias("end"), F.lit("").alias("value"))),
+        F.transform(candidates, lambda span: F.struct(span["start"].alias("start"), F.lit(True).alias("new"),
+                                                      span["end"].alias("end"), span["value"].alias("value")))))
+
+    def free(spans: Column) -> Column:
+        ends = running(F.transform(spans, lambda span: F.when(span["new"], 0).otherwise(span["end"])), F.greatest)
+        return bound(ends, lambda ends: F.filter(spans, lambda span, at: span["new"] & (F.get(ends, at) <= span["start"])
+                     & (F.coalesce(F.get(spans, at + 1)["start"], span["end"]) >= span["end"])))
+
+    found = F.transform(bound(spans, free), lambda span: F.struct(span["start"], span["end"], span["value"]))
+    return F.when((F.size(candidates) > 0) & (F.size(taken) > 0), found).otherwise(candidates)
+
+
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits per character, of any `window` characters in a row of a string."""
     codes = F.transform(F.split(value, ""), lambda character: F.ascii(character))
@@ -121,9 +171,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         matches(text, ACCESS).alias("access"),
         matches(text, HEX).alias("hex"),
         matches(text, CANDIDATE).alias("candidates"))
-    taken = F.concat("assign", "access", "hex")
-    new = F.filter("candidates", lambda span: ~F.exists(
-        taken, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"])) & is_secret(span["value"]))
+    new = F.filter(apart(F.col("candidates"), F.concat("assign", "access", "hex")), lambda span: is_secret(span["value"]))
     return known.select("doc_id", "assign", "access", "hex", new.alias("entropy"))
 
 
