@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.batches import Remembered, map_batches, read_table
+from linetally.session import saved
 
 WINDOW = 50
 GRAM = 12
@@ -168,20 +169,24 @@ class Shard:
 
 
 def shared_anchors(docs: DataFrame, crowd: int) -> DataFrame:
-    """(doc_id, anchors, crowded): the anchors of each document that others have too."""
+    """(doc_id, anchors, crowded): the anchors of each document that others have too.
+
+    Anchors are saved, since they are counted and then looked up; so are the shared ones, which
+    lets Spark split the documents of a very common anchor over several tasks.
+    """
     def start():
         stretches = Stretches()
 
         def apply(rows):
-            found = [(doc_id, anchor) for doc_id, text in zip(*rows.values())
-                     for anchor in {one for one, _, _ in stretches.read(text)[2]}]
-            return dict(zip(("doc_id", "anchor"), zip(*found) if found else [[]] * 2))
+            return {"doc_id": rows["doc_id"],
+                    "anchors": [list({one for one, _, _ in stretches.read(text)[2]}) for text in rows["text"]]}
         return apply
 
-    anchors = map_batches(docs.select("doc_id", "text"), start, "doc_id long, anchor long")
-    shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+    anchors = saved(map_batches(docs.select("doc_id", "text"), start, "doc_id long, anchors array<long>")) \
+        .select("doc_id", F.explode("anchors").alias("anchor"))
+    shared = saved(anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
                                             F.count("*").alias("n"))
-              .where("first < last").select("anchor", (F.col("n") > crowd).alias("crowded")))
+                   .where("first < last").select("anchor", (F.col("n") > crowd).alias("crowded")))
     return anchors.join(shared, "anchor").groupBy("doc_id").agg(
         F.collect_list(F.when(~F.col("crowded"), F.col("anchor"))).alias("anchors"),
         F.collect_list(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded"))
