@@ -14,11 +14,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its larger
     neighbours, then its smaller ones, to its smallest neighbour. Components shrink
     to stars in a number of rounds that grows with the logarithm of their size. Each
-    round joins on nodes, whose hot ones Spark splits, and is saved in the
-    checkpoint folder; only a count and a checksum reach the driver.
+    round is saved in the checkpoint folder; only a count and a checksum reach the
+    driver. Smallest neighbours are saved before they are joined, so that Spark can
+    split the edges of a node that has very many.
     """
     def smallest(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("left").agg(F.min("right").alias("least"))
+        return saved(pairs.groupBy("left").agg(F.min("right").alias("least")))
 
     def both_ways(pairs: DataFrame) -> DataFrame:
         return pairs.select("left", "right").union(pairs.select(F.col("right").alias("left"), F.col("left").alias("right")))

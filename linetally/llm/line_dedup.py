@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.batches import read_table
+from linetally.session import saved
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 MIN_WORDS = 4
@@ -98,9 +99,13 @@ def later_copies(runs: DataFrame) -> DataFrame:
     """(place, removed): the positions of all lines in a run that has an earlier copy.
 
     A copy within the same document counts from where it no longer overlaps the first one.
+    The first copies are saved before the join: Spark can split the copies of a very common
+    line over several tasks only when the other side is not grouped in the same stage.
     """
-    first = runs.groupBy("name").agg(F.count("*").alias("copies"), F.min(F.struct("place", "start", "end")).alias("first"))
-    copies = runs.join(first.where("copies > 1").drop("copies"), "name").where(
+    first = saved(runs.groupBy("name").agg(
+        F.count("*").alias("copies"), F.min(F.struct("place", "start", "end")).alias("first"))
+        .where("copies > 1").drop("copies"))
+    copies = runs.join(first, "name").where(
         (F.col("place") != F.col("first.place")) | (F.col("start") >= F.col("first.end")))
     return copies.groupBy("place").agg(F.collect_set(F.struct("start", "end")).alias("runs")).select(
         "place", F.array_distinct(F.flatten(F.transform(

@@ -147,8 +147,9 @@ def crowd_links(members: DataFrame, max_distance: int) -> DataFrame:
                       ^ np.tile(flips, len(rows["fingerprint"]))).view(np.int64),
             "fingerprint": np.repeat(np.array(rows["fingerprint"], np.int64), len(flips))},
         "value long, fingerprint long")
-    least = near.groupBy("value").agg(F.min("fingerprint").alias("least"), F.max("fingerprint").alias("most"))
-    return near.join(least.where("least < most"), "value").select(
+    least = saved(near.groupBy("value").agg(F.min("fingerprint").alias("least"), F.max("fingerprint").alias("most"))
+                  .where("least < most").drop("most"))  # saved, so that Spark can split a value with many members
+    return near.join(least, "value").select(
         F.col("fingerprint").alias("left"), F.col("least").alias("right")).where("left != right").distinct()
 
 
@@ -174,7 +175,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
     named = distinct.join(components, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    smallest = saved(named.groupBy("component").agg(F.min("doc_id").alias("component_id")))
     return prints.join(named.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint") \
         .select("doc_id", "fingerprint", "component_id")
 

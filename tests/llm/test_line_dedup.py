@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from linetally.llm.line_dedup import remove_repeated_lines
+from linetally.llm.line_dedup import later_copies, remove_repeated_lines
 
 
 def brute_force(texts, min_words):
@@ -62,3 +62,22 @@ def test_an_existing_column_of_that_name_stays(spark):
     docs = spark.createDataFrame([(1, "a b c d e", 3), (2, "a b c d e", 4)], "doc_id long, text string, removed_runs int")
     kept = remove_repeated_lines(docs, runs_column=None)
     assert sorted(map(tuple, kept.collect())) == [(1, "a b c d e", 3), (2, "", 4)]
+
+
+def test_copies_of_a_very_common_line_are_split_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        runs = spark.range(0, 200_000, numPartitions=16).selectExpr(
+            "if(id % 10 < 9, 7, id % 1000) as name", "named_struct('unnamed', false, 'doc_id', id, 'version', id) as place",
+            "0 as start", "1 as end")
+        removed = later_copies(runs)
+        assert len(removed.collect()) == 200_000 - len({7 if n % 10 < 9 else n % 1000 for n in range(200_000)})
+        assert "skew=true" in removed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
