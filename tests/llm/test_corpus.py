@@ -42,6 +42,33 @@ def test_toxic_sentences_are_learned_from_document_labels(spark):
     assert {row["doc_id"] for row in kept.collect()} == {doc_id for doc_id, text in docs if "Grobnik" not in (text or "")}
 
 
+def test_training_rows_are_bounded_when_ids_repeat(spark):
+    docs = spark.range(2_000).selectExpr("id % 3 as doc_id", "concat('text ', id) as text")
+    labels = spark.createDataFrame([(0, 1), (0, 0), (1, 0), (1, 0), (2, 5), (9, 1)], "doc_id long, toxic int")
+    rows = toxicity.training_rows(docs, labels, max_documents=100, max_chars=100).collect()
+    assert sorted(row["toxic"] for row in rows) == [0, 1]
+
+
+def test_labels_without_a_cause_do_not_hide_the_toxic_word():
+    """Features are numbers: 0 and 1 are the toxic word and its stem; a fifth of the toxic labels have no toxic word."""
+    choice = random.Random(4)
+
+    def bags(count, toxic):
+        for _ in range(count):
+            bag = [sorted({choice.randrange(2, 400) for _ in range(8)}) for _ in range(5)]
+            if toxic:
+                bag[choice.randrange(5)][:0] = [0, 1]
+            yield bag
+
+    def scores(bags):
+        return [toxicity.noisy_or([model.bias + sum(model.weights[word] for word in words) for words in bag]) for bag in bags]
+
+    model = toxicity.train([*((bag, 1) for bag in bags(240, True)), *((bag, 1) for bag in bags(60, False)),
+                            *((bag, 0) for bag in bags(2_700, False))], 512)
+    assert sum(score >= 0.7 for score in scores(bags(500, True))) >= 450
+    assert sum(score >= 0.7 for score in scores(bags(500, False))) <= 10
+
+
 def test_toxicity_without_labels_scores_every_row(spark):
     frame = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     model = toxicity.learn(frame, spark.createDataFrame([], "doc_id long, toxic int"))
