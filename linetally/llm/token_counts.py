@@ -1,11 +1,12 @@
 """Token counts of whole texts under a byte-level BPE tokenizer.
 
-A text longer than one chunk is encoded in overlapping chunks whose results are
-spliced where both chunks start a segment at the same character. Splitting
-depends only on what follows a segment's start, so from a common start on both
-chunks, and the whole text, are split alike: the splice is exact. Where an
-overlap holds no common start, for example in a long run without white space,
-the overlap is widened until it does or the text ends.
+A text longer than one chunk is encoded in overlapping chunks with offsets. Each
+chunk starts at a token of the one before it, and the two are spliced at a token
+that both hold. That splice is exact: a sequence of BPE tokens is the encoding of
+its text exactly when each two neighbours are the encoding of theirs, and around
+a shared token all neighbours come from one chunk or the other. So long runs
+without white space are cut too. Where two chunks share no token, their
+overlap is widened, and in the end the chunks are.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 from bisect import bisect_left
-from itertools import accumulate
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,33 +25,35 @@ from linetally.llm.batches import Remembered, map_batches, read_table, tokenizer
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+LONGEST_ENDING = 3  # characters of the longest endings that the pattern splits off, such as 'll
 
 
 class TokenCounter:
     """Counts the tokens of texts as the tokenizer of `tokenizer_file` does without added tokens.
 
     The file must describe a byte-level BPE that splits texts by the usual
-    pattern for it. A text is cut into segments, runs of other characters with the
-    space before them, and runs of white space. No token crosses a segment's
-    border, so each distinct segment is encoded once and remembered.
+    pattern for it. Texts of up to `chunk_chars` characters are cut into segments, runs of
+    other characters with the space before them, and runs of white space. No token crosses a
+    segment's border, so each distinct segment is encoded once and remembered.
     """
 
     def __init__(self, tokenizer_file: str, chunk_chars: int = 1 << 16, overlap_chars: int = 256):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, processors
 
         with open(tokenizer_file, encoding="utf-8") as file:
             config = json.load(file)
         splitting = config["pre_tokenizer"] or {}
         if config["normalizer"] or splitting.get("type") != "ByteLevel" or splitting.get("add_prefix_space"):
             raise ValueError(f"{tokenizer_file} is not a plain byte-level tokenizer")
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.chunk_chars, self.overlap_chars = chunk_chars, overlap_chars
-        self.tokens = Remembered(lambda segment: len(tokenizer.encode(segment, add_special_tokens=False)))
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)  # offsets count leading spaces
+        self.tokens = Remembered(lambda segment: len(self.tokenizer.encode(segment, add_special_tokens=False)))
         special = sorted((token["content"] for token in config["added_tokens"]), key=len, reverse=True)
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self.unsettled = max(map(len, special), default=1)
+        self.unsettled = max(map(len, special), default=1) + 1
+        self.chunk_chars, self.overlap_chars = chunk_chars, max(overlap_chars, self.unsettled)
         self.segment = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
 
     def segments(self, text: str) -> list[str]:
@@ -61,30 +64,73 @@ class TokenCounter:
                 for segment in ([part] if i % 2 else self.segment.findall(part))]
 
     def count(self, text: str) -> int:
-        if len(text) <= self.chunk_chars + self.overlap_chars:
+        if len(text) <= self.chunk_chars:
             return sum(map(self.tokens.__getitem__, self.segments(text)))
-        total, origin, splice, overlap = 0, 0, 0, self.overlap_chars
-        segments, starts = self._chunk(text, 0, overlap)
-        while origin + self.chunk_chars + overlap < len(text):
-            following = origin + self.chunk_chars
-            next_segments, next_starts = self._chunk(text, following, self.overlap_chars)
-            settled = following + overlap - self.unsettled
-            common = set(next_starts[1:]).intersection(starts[bisect_left(starts, following):-1])
-            meeting = min((start for start in common if start <= settled), default=None)
-            if meeting is None:
+        return self._count_chunks(text, self.chunk_chars)
+
+    def _count_chunks(self, text: str, chunk_chars: int) -> int:
+        total, counted = 0, 0  # tokens before the chunk's splice, and the chunk's own tokens before it
+        chunk = Chunk(self.tokenizer, text, 0, chunk_chars)
+        while chunk.end < len(text):
+            overlap = self.overlap_chars
+            while (meeting := self._meeting(text, chunk, overlap, chunk_chars)) is None:
                 overlap *= 2
-                segments, starts = self._chunk(text, origin, overlap)
+                if overlap > chunk_chars // 2:
+                    return self._count_chunks(text, chunk_chars * 2)
+            left, right, following = meeting
+            total += left - counted
+            chunk, counted = following, right
+        return total + len(chunk.ids) - counted
+
+    def _meeting(self, text: str, chunk: Chunk, overlap: int, chunk_chars: int) -> tuple[int, int, Chunk] | None:
+        """The first token that `chunk` shares with the chunk after it: its number in both, and that chunk.
+
+        A special token may be cut off at the end of `chunk`, and the white space before it is split by
+        what follows, so the last few characters don't count.
+        """
+        cuts = chunk.cuts(chunk.end - overlap, chunk.end - self.unsettled)
+        if not cuts:
+            return None
+        following = Chunk(self.tokenizer, text, min(cuts), chunk_chars)
+        theirs = following.cuts(following.start, chunk.end - self.unsettled)
+        for place, (number, *token) in cuts.items():
+            if place in theirs and theirs[place][1:] == (*token,) and token[-1] is not None:
+                return number, theirs[place][0], following
+        return None
+
+
+class Chunk:
+    """The tokens of the part of a text from `start` on, with their offsets in the text."""
+
+    def __init__(self, tokenizer, text: str, start: int, chars: int):
+        self.start, self.end = start, min(start + chars, len(text))
+        encoding = tokenizer.encode(text[self.start:self.end], add_special_tokens=False)
+        self.ids, self.offsets, self.words = encoding.ids, encoding.offsets, encoding.word_ids
+
+    def cuts(self, first: int, last: int) -> dict[int, tuple[int, int, str | None]]:
+        """Places from `first` to `last` where a token starts a character: its number, id and place in its word.
+
+        Words are what the tokenizer's pattern splits a text into. A word that goes on for LONGEST_ENDING
+        characters is a run of one kind of characters, which ends at the same place wherever it
+        was entered. Before that it may be an ending such as 'll, and its place is None.
+        """
+        found = {}
+        number = bisect_left(self.offsets, first - self.start, key=itemgetter(0))
+        word_start = number
+        while word_start and self.words[word_start - 1] == self.words[min(number, len(self.words) - 1)]:
+            word_start -= 1
+        for number in range(number, len(self.ids)):
+            start = self.offsets[number][0]
+            if start + self.start > last:
+                break
+            if self.words[number] != self.words[word_start]:
+                word_start = number
+            if number and start < self.offsets[number - 1][1]:
                 continue
-            counted = segments[bisect_left(starts, splice):bisect_left(starts, meeting)]
-            total += sum(map(self.tokens.__getitem__, counted))
-            origin, splice, overlap = following, meeting, self.overlap_chars
-            segments, starts = next_segments, next_starts
-        return total + sum(map(self.tokens.__getitem__, segments[bisect_left(starts, splice):]))
-
-    def _chunk(self, text: str, origin: int, overlap: int) -> tuple[list[str], list[int]]:
-        """The segments of the chunk from `origin` on, and where each starts in the text."""
-        segments = self.segments(text[origin:origin + self.chunk_chars + overlap])
-        return segments, list(accumulate(map(len, segments), initial=origin))[:-1]
+            inside = start - self.offsets[word_start][0]
+            place = "start" if number == word_start else "inside" if inside >= LONGEST_ENDING else None
+            found[start + self.start] = number, self.ids[number], place
+        return found
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, token_limit: int = TOKEN_LIMIT,
