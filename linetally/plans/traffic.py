peak_open_visits: form and count the visits once

Symptom: the peaks of open visits shuffled 460 MB for 0.07 GB of log lines and read every line twice.
Evidence: the changes of each hour were added up in one run and searched for their peak in another, and each run formed all visits anew from the log.
Fix: one group-by gives both the sum and the peak of each hour; the hours, one row each, are saved and then put in order.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1801 -> 965 s, shuffle 4.18 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.66 GB, longest task 37 -> 44 s, peak JVM execution memory of a task 839 -> 738 MB; at 6 GB of input CPU 8916 -> 4208 s, shuffle 24.16 -> 10.43 GB, spill 0.00 -> 0.00 GB, read 7.89 -> 3.95 GB, longest task 58 -> 48 s, peak JVM execution memory of a task 1678 -> 1443 MB; with hot keys, at 1 GB of input CPU 1777 -> 940 s, shuffle 4.18 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.66 GB, longest task 37 -> 40 s, peak JVM execution memory of a task 839 -> 738 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions.parsing import SUCCESS_STATUS, computed_once, has_address, log_address, request_part, strict_int
 from linetally.operators.reports import with_total_before
+from linetally.session import saved
 
 MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
 # The two time tokens of a log line: [dd/Mon/yyyy:HH:MM:SS +hhmm]
@@ -119,10 +120,11 @@ def peak_open_visits(visits: DataFrame) -> DataFrame:
                           lambda back: F.struct(F.timestamp_add("HOUR", -back, last_hour).alias("time"), F.lit(0).alias("change")))
     changes = visits.select(F.inline(F.concat(edges, spanned))).groupBy("time").agg(F.sum("change").alias("change"))
     changes = changes.withColumn("hour", hour_of("time"))
-    hours = with_total_before(changes.groupBy("hour").agg(F.sum("change").alias("net")), "hour", "net", "open_before")
     so_far = F.sum("change").over(Window.partitionBy("hour").orderBy("time"))
-    most = changes.withColumn("so_far", so_far).groupBy("hour").agg(F.min(F.struct((-F.col("so_far")).alias("less"), "time")).alias("most"))
-    return most.join(hours, "hour").select(
+    # One row per hour, saved so that putting the hours in order does not read all visits again.
+    hours = saved(changes.withColumn("so_far", so_far).groupBy("hour").agg(
+        F.sum("change").alias("net"), F.min(F.struct((-F.col("so_far")).alias("less"), "time")).alias("most")))
+    return with_total_before(hours, "hour", "net", "open_before").select(
         "hour", (F.col("open_before") - F.col("most.less")).alias("peak_visits"), F.col("most.time").alias("peak_at")).where("peak_visits > 0")
 
 

@@ -93,3 +93,8 @@ def test_single_pass_quarantine_scans_the_lines_once(spark, tables, capsys):
     report, skipped = sales.sales_by_city_validated_with_quarantine(lines)
     for df in (report, skipped):
         assert "sales_text.parquet" not in plan_text(df, capsys)
+
+
+def test_peaks_read_the_log_once(spark, tables, capsys):
+    """All visits are counted when the hours are saved; what is left to run reads the saved hours only."""
+    assert "access_text.parquet" not in plan_text(warehouse.peak_open_visits(spark, tables), capsys)
