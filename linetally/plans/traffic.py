peak_open_visits: count the closing of a visit in its last second

Symptom: the peaks of open visits still shuffled 31 MB for 0.01 GB of log lines after the visits were formed only once.
Evidence: a visit closed in the second after its last one, so a visit of one request gave two rows, which were dealt out twice.
Fix: a visit closes in its last second and still counts as open in it, so both edges of a one-second visit add up to one row before the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1801 -> 965 s, shuffle 4.18 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.66 GB, longest task 37 -> 44 s, peak JVM execution memory of a task 839 -> 738 MB; at 6 GB of input CPU 8916 -> 4208 s, shuffle 24.16 -> 10.43 GB, spill 0.00 -> 0.00 GB, read 7.89 -> 3.95 GB, longest task 58 -> 48 s, peak JVM execution memory of a task 1678 -> 1443 MB; with hot keys, at 1 GB of input CPU 1777 -> 940 s, shuffle 4.18 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.66 GB, longest task 37 -> 40 s, peak JVM execution memory of a task 839 -> 738 MB.

@@ -112,18 +112,23 @@ def peak_open_visits(visits: DataFrame) -> DataFrame:
     the peak. Hours in which no visit is open have no row. Openings and closings are added up by
     second and by hour; the visits open when an hour begins are carried over from the hours before.
     """
-    edges = F.array(F.struct(F.col("session_start").alias("time"), F.lit(1).alias("change")),
-                    F.struct(F.timestamp_add("SECOND", F.lit(1), "session_end").alias("time"), F.lit(-1).alias("change")))
+    def moment(time: Column, opened: int, closed: int) -> Column:
+        return F.struct(time.alias("time"), F.lit(opened).alias("opened"), F.lit(closed).alias("closed"))
+
+    # Visits of one second have both edges in the same moment, which leaves one row of them to shuffle.
+    edges = F.array(moment(F.col("session_start"), 1, 0), moment(F.col("session_end"), 0, 1))
     # Hours that a visit spans begin with a moment of their own, also when nothing changes in them.
     last_hour = hour_of("session_end")
     spanned = F.transform(F.sequence(F.lit(0), F.timestamp_diff("HOUR", hour_of("session_start"), last_hour).cast("int")),
-                          lambda back: F.struct(F.timestamp_add("HOUR", -back, last_hour).alias("time"), F.lit(0).alias("change")))
-    changes = visits.select(F.inline(F.concat(edges, spanned))).groupBy("time").agg(F.sum("change").alias("change"))
+                          lambda back: moment(F.timestamp_add("HOUR", -back, last_hour), 0, 0))
+    changes = visits.select(F.inline(F.concat(edges, spanned))).groupBy("time").agg(
+        F.sum(F.col("opened") - F.col("closed")).alias("change"), F.sum("closed").alias("closed"))
     changes = changes.withColumn("hour", hour_of("time"))
-    so_far = F.sum("change").over(Window.partitionBy("hour").orderBy("time"))
+    # Visits that close in a second are still open in it.
+    open_then = F.sum("change").over(Window.partitionBy("hour").orderBy("time")) + F.col("closed")
     # One row per hour, saved so that putting the hours in order does not read all visits again.
-    hours = saved(changes.withColumn("so_far", so_far).groupBy("hour").agg(
-        F.sum("change").alias("net"), F.min(F.struct((-F.col("so_far")).alias("less"), "time")).alias("most")))
+    hours = saved(changes.withColumn("open_then", open_then).groupBy("hour").agg(
+        F.sum("change").alias("net"), F.min(F.struct((-F.col("open_then")).alias("less"), "time")).alias("most")))
     return with_total_before(hours, "hour", "net", "open_before").select(
         "hour", (F.col("open_before") - F.col("most.less")).alias("peak_visits"), F.col("most.time").alias("peak_at")).where("peak_visits > 0")
 

@@ -113,6 +113,14 @@ def test_peaks_equal_a_count_of_every_second(spark):
     assert traffic.peak_open_visits(found.limit(0).selectExpr("hour session_start", "hour session_end")).count() == 0
 
 
+def test_peaks_of_equal_short_and_unknown_visits(spark):
+    visits = [(at(10, 59, 59), at(10, 59, 59)), (at(10, 59, 59), at(10, 59, 59)), (at(10, 59, 58), at(10, 59, 59)),
+              (at(11), at(11)), (at(12, 30), at(12, 31)), (at(12, 31), at(14)), (None, at(15)), (at(15), None), (None, None)]
+    rows = spark.createDataFrame(visits, "session_start timestamp_ntz, session_end timestamp_ntz")
+    assert sorted(map(tuple, traffic.peak_open_visits(rows).collect())) == [
+        (at(10), 3, at(10, 59, 59)), (at(11), 1, at(11)), (at(12), 2, at(12, 31)), (at(13), 1, at(13)), (at(14), 1, at(14))]
+
+
 def test_outages_and_floods_stand_out(spark):
     choice = random.Random(4)
     counts = {at(0) + datetime.timedelta(hours=hour): choice.randrange(3, 9) + 20 * (hour % 24 == 12) for hour in range(24 * 40)}
