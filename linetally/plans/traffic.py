peak_open_visits: deal out the requests of a day with one time each

Symptom: peak_open_visits shuffled 26 MB for 0.01 GB of log lines, most of it while visits are formed within each day.
Evidence: each second with a request was dealt out by address and day with the same time twice, as the start and as the end of a visit.
Fix: visits within a day are formed straight from the seconds, so only one time is sent; client_sessions uses the same code.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1801 -> 965 s, shuffle 4.18 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.66 GB, longest task 37 -> 44 s, peak JVM execution memory of a task 839 -> 738 MB; at 6 GB of input CPU 8916 -> 4208 s, shuffle 24.16 -> 10.43 GB, spill 0.00 -> 0.00 GB, read 7.89 -> 3.95 GB, longest task 58 -> 48 s, peak JVM execution memory of a task 1678 -> 1443 MB; with hot keys, at 1 GB of input CPU 1777 -> 940 s, shuffle 4.18 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.66 GB, longest task 37 -> 40 s, peak JVM execution memory of a task 839 -> 738 MB.

@@ -80,14 +80,18 @@ def failures_by_url(lines: DataFrame) -> DataFrame:
         F.sum("requests").alias("requests"), F.count("*").alias("clients"), F.max("last_seen").alias("last_seen"))
 
 
-def _joined_visits(parts: DataFrame, keys: Sequence[str], gap_minutes: int) -> DataFrame:
-    """Joins the parts of visits of equal `keys` with no pause above the gap between them."""
-    in_order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
-    before = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    begins = before.isNull() | (F.col("session_start") > F.timestamp_add("MINUTE", F.lit(gap_minutes), before))
+def _joined_visits(parts: DataFrame, keys: Sequence[str], gap_minutes: int,
+                   start: str = "session_start", end: str = "session_end") -> DataFrame:
+    """Joins the parts of visits of equal `keys` with no pause above the gap between them.
+
+    `start` and `end` name the columns with the first and last time of a part.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(start, end)
+    before = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = before.isNull() | (F.col(start) > F.timestamp_add("MINUTE", F.lit(gap_minutes), before))
     numbered = parts.withColumn("begins", begins.cast("int")).withColumn("visit", F.sum("begins").over(in_order))
     return numbered.groupBy(*keys, "visit").agg(
-        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.min(start).alias("session_start"), F.max(end).alias("session_end"),
         F.sum("requests").alias("requests"), F.sum("successes").alias("successes")).drop("visit")
 
 
@@ -99,9 +103,8 @@ def client_sessions(lines: DataFrame, gap_minutes: int = VISIT_GAP) -> DataFrame
     """
     seconds = requests(lines).where("time is not null").groupBy("ip", "time").agg(
         F.count("*").alias("requests"), F.count_if(F.col("status") == SUCCESS_STATUS).alias("successes"))
-    parts = seconds.select("ip", F.to_date("time").alias("day"), F.col("time").alias("session_start"),
-                           F.col("time").alias("session_end"), "requests", "successes")
-    by_day = _joined_visits(parts, ["ip", "day"], gap_minutes)
+    # A second is the smallest part of a visit: it begins and ends at its one time.
+    by_day = _joined_visits(seconds.withColumn("day", F.to_date("time")), ["ip", "day"], gap_minutes, "time", "time")
     return _joined_visits(by_day.drop("day"), ["ip"], gap_minutes)
 
 

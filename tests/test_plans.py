@@ -98,3 +98,9 @@ def test_single_pass_quarantine_scans_the_lines_once(spark, tables, capsys):
 def test_peaks_read_the_log_once(spark, tables, capsys):
     """All visits are counted when the hours are saved; what is left to run reads the saved hours only."""
     assert "access_text.parquet" not in plan_text(warehouse.peak_open_visits(spark, tables), capsys)
+
+
+def test_visits_of_a_day_are_dealt_out_with_one_time_each(spark, tables, capsys):
+    text = plan_text(warehouse.client_sessions(spark, tables), capsys)
+    dealt = re.search(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(ip#\d+, day#", text).group(1)
+    assert sorted(re.findall(r"(\w+)#", dealt)) == ["day", "ip", "requests", "successes", "time"]
