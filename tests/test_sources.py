@@ -105,6 +105,24 @@ def test_line_numbers_without_broadcasting_the_offsets(spark, scratch, monkeypat
     assert got == [(i + 1, t) for i, t in enumerate(texts)]
 
 
+def test_many_small_files_are_read_in_few_tasks(spark, scratch, monkeypatch):
+    files = {f"{number:02d}.txt": [f"{number}-{line}" for line in range(number % 4)] for number in range(60)}
+    for name, lines in files.items():
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write("".join(f"{line}\n" for line in lines))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")  # a task of its own for every file
+    try:
+        lines = read_lines(spark, scratch)
+        assert lines.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+        found = sorted((os.path.basename(row["path"]), row["line_no"], row["line"]) for row in lines.collect())
+        assert found == [(name, number, line) for name, texts in files.items() for number, line in enumerate(texts, 1)]
+        monkeypatch.setattr("linetally.sources.lines.TASK_BYTES", 1)  # now every file is large enough for a task
+        assert read_lines(spark, scratch).rdd.getNumPartitions() > 40
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_saved_results_keep_their_rows_and_use_the_configured_folder(spark):
     from linetally.session import checkpoint_dir, saved
 
